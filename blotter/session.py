@@ -56,3 +56,27 @@ def database_name(tables_dir: str, prefix: str = "blotter") -> str:
 def fresh_folder(parent: str, name: str) -> str:
     """A new, never used folder name under ``parent`` (for one run's staging)."""
     return f"{parent}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on Python workers (once per application).
+
+    Operators that run Python on executors (Arrow-batched UDFs) call this; it
+    zips the installed package on the driver and registers it with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="blotter-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "blotter"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
