@@ -119,7 +119,8 @@ def top_district_series(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
     """Report rows of the ``k`` districts with the most thefts: the chart's data."""
     report = timeseries.rolling_report(curated_rows(spark, tables_dir))
     top = ranking.top_k_groups(ranking.group_totals(report, "district", "daily_count"), "district", "total", k)
-    return timeseries.sort_report(ranking.keep_groups(report, top, "district"), [])
+    kept = ranking.keep_groups(report, top, "district").select(*report.columns)
+    return timeseries.sort_report(kept, [])
 
 
 def daily_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
