@@ -64,8 +64,16 @@ def parse_emails(mail_files: DataFrame, content_col: str = "content") -> DataFra
     ``reason`` is NULL for files that become an email row.  Only the path and
     the bytes enter the Python worker.
     """
-    ship_package(mail_files.sparkSession)
-    parsed = mail_files.select("path", _parse(F.col(content_col)).alias("m"))
+    spark = mail_files.sparkSession
+    ship_package(spark)
+    files = mail_files.select("path", content_col)
+    cores = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        # A small input read as a few large splits would confine the Python
+        # parse to a few tasks; spreading it costs a shuffle of little data.
+        # Large inputs already arrive in many splits and are parsed in place.
+        files = files.repartition(cores)
+    parsed = files.select("path", _parse(F.col(content_col)).alias("m"))
     return parsed.select(
         "path",
         F.split("path", "/").getItem(1).alias("mailbox"),
@@ -90,8 +98,11 @@ def email_table(parsed: DataFrame) -> DataFrame:
 def clean_email_table(parsed: DataFrame, min_chars: int = 10) -> DataFrame:
     """``path, Date, From, To, Cleaned_Body``: cleaned bodies of at least ``min_chars``."""
     good, _ = split_errors(parsed)
-    cleaned = good.select("path", "Date", "From", "To", clean_body("raw_body").alias("Cleaned_Body"))
-    return cleaned.where(F.length("Cleaned_Body") >= min_chars)
+    # Exploding a zero-or-one element array keeps long enough bodies: unlike
+    # a filter on the cleaned column, it is not pushed below the projection,
+    # so the cleaning regexes run once per email, not twice.
+    kept = F.filter(F.array(clean_body("raw_body")), lambda b: F.length(b) >= min_chars)
+    return good.select("path", "Date", "From", "To", F.explode(kept).alias("Cleaned_Body"))
 
 
 def explode_chunks(df: DataFrame, chunks_col: str, index_col: str = "chunk_index",
