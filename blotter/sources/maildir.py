@@ -3,9 +3,9 @@
 Spark's ``binaryFile`` source silently skips empty files, names starting
 with ``_`` or ``.``, and folders starting with ``_`` (mail folders are often
 named ``_sent_mail``).  :func:`read_maildir` therefore lists the tree itself:
-the driver lists only the top-level folders (one per mailbox), and executors
-walk each mailbox with ``pyarrow.fs`` and read its files, so listing and
-reading are distributed and nothing is skipped.  The result has the layout
+executors list the folders of each depth in parallel with ``pyarrow.fs``
+and then read the files spread by path hash, so listing and reading are
+distributed, a crowded mailbox is no hot task, and nothing is skipped.  The result has the layout
 of a ``mail_files`` table (``path, modification_time, length, content``); it
 is worth compacting a large tree into that Parquet layout once.
 """
@@ -50,43 +50,105 @@ def maildir_text(mail_files: DataFrame) -> DataFrame:
     return mail_files.select("path", text.alias("text")).withColumn("n_chars", F.length("text"))
 
 
-def _walk(root: str, rel_top: str) -> Iterator[tuple[str, dt.datetime, int, bytes]]:
+LISTING_SCHEMA = "path string, is_dir boolean, modification_time timestamp_ntz, length bigint"
+LIST_BATCH = 10_000
+READ_BATCH_BYTES = 64 << 20
+
+
+def _filesystem(root: str):
     import pyarrow.fs as pafs
 
-    fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
-    top = f"{base.rstrip('/')}/{rel_top}"
-    info = fs.get_file_info(top)
-    infos = [info] if info.type == pafs.FileType.File else fs.get_file_info(
-        pafs.FileSelector(top, recursive=True))
-    for f in infos:
-        if f.type != pafs.FileType.File:
-            continue
-        with fs.open_input_stream(f.path) as stream:
-            data = stream.read()
-        rel = f.path[len(base.rstrip("/")) + 1:]
-        mtime = f.mtime.replace(tzinfo=None) if f.mtime else None
-        yield rel, mtime, len(data), data
-
-
-def read_maildir(spark: SparkSession, root: str, prefix: str = "maildir") -> DataFrame:
-    """Every file under ``root`` as ``path, modification_time, length, content``.
+    if "://" in root:
+        return pafs.FileSystem.from_uri(root)
+    return pafs.LocalFileSystem(), root
 
-    ``path`` is ``<prefix>/<path relative to root>``.  One task per top-level
-    entry (mailbox) walks and reads it on an executor.
-    """
+
+def _listing_rows(root: str, folders: Iterator[str]) -> Iterator[pd.DataFrame]:
+    """Entries directly inside each folder, in batches of at most ``LIST_BATCH``."""
     import pyarrow.fs as pafs
 
+    fs, base = _filesystem(root)
+    base = base.rstrip("/")
+    rows = []
+    for folder in folders:
+        for info in fs.get_file_info(pafs.FileSelector(f"{base}/{folder}" if folder else base)):
+            rel = info.path[len(base) + 1:]
+            is_dir = info.type == pafs.FileType.Directory
+            if not is_dir and info.type != pafs.FileType.File:
+                continue
+            mtime = info.mtime.replace(tzinfo=None) if info.mtime else None
+            rows.append((rel, is_dir, mtime, None if is_dir else info.size))
+            if len(rows) >= LIST_BATCH:
+                yield pd.DataFrame(rows, columns=["path", "is_dir", "modification_time", "length"])
+                rows = []
+    if rows:
+        yield pd.DataFrame(rows, columns=["path", "is_dir", "modification_time", "length"])
+
+
+def list_files(spark: SparkSession, root: str, work_dir: str) -> DataFrame:
+    """Every file under ``root`` (relative ``path``, ``modification_time``, ``length``).
+
+    The tree is listed one depth at a time: executors list the folders of the
+    current depth in parallel, and each depth's entries are written under
+    ``work_dir`` (cutting the lineage) before their folders are listed in turn.
+    No folder's contents pass through the driver, which only tests whether
+    another depth exists.
+    """
     ship_package(spark)
-    fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
-    tops = [i.base_name for i in fs.get_file_info(pafs.FileSelector(base))]
-    tops_df = spark.createDataFrame([(t,) for t in sorted(tops)], "top string")
-    tops_df = tops_df.repartition(max(1, len(tops)), "top")
+    level = _listing_frame(spark, root, spark.createDataFrame([("",)], "folder string"))
+    depth = 0
+    paths = []
+    while True:
+        path = f"{work_dir}/depth={depth}"
+        level.write.mode("overwrite").parquet(path)
+        stored = spark.read.parquet(path)
+        paths.append(path)
+        folders = stored.where("is_dir").select(F.col("path").alias("folder"))
+        if folders.isEmpty():
+            break
+        level = _listing_frame(spark, root, folders)
+        depth += 1
+    return spark.read.parquet(*paths).where(~F.col("is_dir")).drop("is_dir")
+
+
+def _listing_frame(spark: SparkSession, root: str, folders: DataFrame) -> DataFrame:
+    spread = folders.repartition(max(1, spark.sparkContext.defaultParallelism), "folder")
+
+    def list_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield from _listing_rows(root, iter(batch["folder"]))
+
+    return spread.mapInPandas(list_part, LISTING_SCHEMA)
+
+
+def read_maildir(spark: SparkSession, root: str, work_dir: str, prefix: str = "maildir",
+                 partitions: int | None = None) -> DataFrame:
+    """Every file under ``root`` as ``path, modification_time, length, content``.
+
+    ``path`` is ``<prefix>/<path relative to root>``.  Files are listed with
+    :func:`list_files` (listings kept under ``work_dir``) and then spread over
+    ``partitions`` tasks by path hash, so a mailbox holding most of the files
+    is read by many tasks; each task reads in batches of about 64 MiB.
+    """
+    files = list_files(spark, root, work_dir)
+    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    spread = files.repartition(n, F.xxhash64("path"))
 
     def read_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fs, base = _filesystem(root)
+        base = base.rstrip("/")
+        rows, size = [], 0
         for batch in batches:
-            for top in batch["top"]:
-                rows = [(f"{prefix}/{rel}", mt, n, data) for rel, mt, n, data in _walk(root, top)]
-                if rows:
+            for rel, mtime in zip(batch["path"], batch["modification_time"]):
+                with fs.open_input_stream(f"{base}/{rel}") as stream:
+                    data = stream.read()
+                mt = None if pd.isna(mtime) else mtime
+                rows.append((f"{prefix}/{rel}", mt, len(data), data))
+                size += len(data)
+                if size >= READ_BATCH_BYTES:
                     yield pd.DataFrame(rows, columns=["path", "modification_time", "length", "content"])
+                    rows, size = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=["path", "modification_time", "length", "content"])
 
-    return tops_df.mapInPandas(read_part, MAIL_FILES_SCHEMA)
+    return spread.select("path", "modification_time").mapInPandas(read_part, MAIL_FILES_SCHEMA)
