@@ -78,12 +78,6 @@ def records_to_table(pages: DataFrame, json_col: str = "body", schema=RECORD_SCH
     )
 
 
-def infer_record_schema(pages: DataFrame, json_col: str = "body") -> StructType:
-    """Union of the record keys present in the pages, inferred by Spark's JSON reader."""
-    raw = pages.select(F.explode(F.from_json(json_col, "array<string>")).alias("value"))
-    return pages.sparkSession.read.json(raw.rdd.map(lambda r: r.value)).schema
-
-
 def feed_records(pages: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Replayed records of every crawl: ``crawl_id, seq`` and one text column per key."""
     records = records_to_table(replay_pages(pages))
