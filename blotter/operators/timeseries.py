@@ -176,14 +176,17 @@ def rolling_report_by_group(
 ) -> DataFrame:
     """The rolling report for every value of ``group_col`` at once, each with its own anchor.
 
-    Anchors are one row per group and join back by key (adaptive execution
-    broadcasts them when small); no group's rows reach the driver.
+    Rows are first counted per group, day and key (combined on the map side,
+    so a group holding most rows is no hot task); anchors come from those
+    counts and join back to them, never to the rows.  No group's rows reach
+    the driver.
     """
-    day = F.to_date(ts_col)
-    anchors = df.groupBy(group_col).agg(F.max(day).alias("anchor"))
-    recent = df.join(anchors, group_col).where(day >= F.date_sub("anchor", lookback_days))
-    counts = recent.groupBy(group_col, "anchor", day.alias("crime_date"), key).agg(
+    per_day = df.groupBy(group_col, F.to_date(ts_col).alias("crime_date"), key).agg(
         F.count(id_col).alias("daily_count")
     )
+    anchors = per_day.groupBy(group_col).agg(F.max("crime_date").alias("anchor"))
+    counts = per_day.join(anchors, group_col).where(
+        F.col("crime_date") >= F.date_sub("anchor", lookback_days)
+    )
     report = _report_from_counts(counts, [group_col], key, rows, report_days, lookback_days, spine, null_safe)
     return sort_report(report, [group_col], key)
