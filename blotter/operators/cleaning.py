@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.incident import (
+    NUMBER,
+    WIDE_DECIMAL,
+    WORLD,
     coordinate_status,
     coordinate_value,
     make_point,
@@ -18,6 +21,7 @@ from blotter.functions.incident import (
     parse_timestamp,
     point_wkt,
     round_coordinate,
+    strip_ws,
 )
 
 CURATED_COLUMNS = [
@@ -71,18 +75,69 @@ def curated_projection(extra: list[str] | tuple[str, ...] = ()) -> list[Column]:
     ]
 
 
+def with_coordinates(df: DataFrame, lat: str = "latitude", lon: str = "longitude",
+                     bounds=WORLD) -> DataFrame:
+    """Add ``lat_value``, ``lon_value`` and ``coord_status``, each computed once per row.
+
+    The same rules as :func:`coordinate_status` and :func:`coordinate_value`,
+    staged over three projections (trimmed text, number test, value and
+    status).  Each stage refers to the one below by column, and the optimizer
+    does not merge projections that would repeat a regular expression, so a
+    row's text is trimmed and matched once, not once per use.
+    """
+    keep = [F.col(c) for c in df.columns]
+    trimmed = df.select(*keep, strip_ws(lat).alias("_lat_t"), strip_ws(lon).alias("_lon_t"))
+    tested = trimmed.select(
+        *keep, "_lat_t", "_lon_t",
+        F.coalesce(F.col("_lat_t").rlike(NUMBER), F.lit(False)).alias("_lat_n"),
+        F.coalesce(F.col("_lon_t").rlike(NUMBER), F.lit(False)).alias("_lon_n"),
+    )
+    lat_v = F.when(F.col("_lat_n"), F.col("_lat_t").try_cast(WIDE_DECIMAL))
+    lon_v = F.when(F.col("_lon_n"), F.col("_lon_t").try_cast(WIDE_DECIMAL))
+    valued = tested.select(*keep, "_lat_n", "_lon_n", lat_v.alias("lat_value"), lon_v.alias("lon_value"))
+    lat_min, lat_max, lon_min, lon_max = bounds
+    in_range = (F.col("lat_value").between(F.lit(lat_min), F.lit(lat_max))
+                & F.col("lon_value").between(F.lit(lon_min), F.lit(lon_max)))
+    status = (
+        F.when(~(F.col("_lat_n") & F.col("_lon_n")), F.lit("missing_coordinates"))
+        .when(F.coalesce(in_range, F.lit(False)), F.lit("ok"))
+        .otherwise(F.lit("out_of_bounds"))
+    )
+    return valued.select(*keep, "lat_value", "lon_value", status.alias("coord_status"))
+
+
 def curated_incidents(snapshot: DataFrame, extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Clean, validate and deduplicate snapshot rows into curated rows.
 
-    Coordinates are filtered before deduplication, so the survivor of an id is
-    its first *valid* row.  ``extra`` snapshot columns (for example ``block``
-    or ``updated_on``) are carried along as they are.
+    Per id, the survivor is its first *valid* row (smallest ``feed_offset``
+    among rows with usable coordinates).  The choice is a grouped ``min`` of
+    a struct led by ``feed_offset`` that is NULL for invalid rows: partial
+    minima combine before the shuffle, so an id holding a large share of the
+    rows is reduced on the map side, and there is no separate filter for the
+    optimizer to push below the parsed coordinates.  ``extra`` snapshot
+    columns (for example ``block`` or ``updated_on``) are carried along as
+    they are.
     """
-    needed = ["id", "feed_offset", "case_number", "date", "primary_type", "district",
-              "latitude", "longitude", *[c for c in extra if c not in ("id", "feed_offset")]]
-    valid = filter_coordinates(snapshot.select(*dict.fromkeys(needed)))
-    first = dedupe_first(valid, ["id"], "feed_offset")
-    return first.select(*curated_projection(extra))
+    carried = ["case_number", "date", "primary_type", "district",
+               *[c for c in extra if c not in ("id", "feed_offset")]]
+    needed = ["id", "feed_offset", *carried, "latitude", "longitude"]
+    rows = with_coordinates(snapshot.select(*dict.fromkeys(needed)))
+    packed = F.when(F.col("coord_status") == "ok",
+                    F.struct("feed_offset", *dict.fromkeys(carried), "lat_value", "lon_value"))
+    first = rows.groupBy("id").agg(F.min(packed).alias("_first")).where(F.col("_first").isNotNull())
+    flat = first.select("id", *[F.col(f"_first.{c}").alias(c) for c in dict.fromkeys(carried)],
+                        round_coordinate(F.col("_first.lat_value")).alias("latitude"),
+                        round_coordinate(F.col("_first.lon_value")).alias("longitude"))
+    return flat.select(
+        "id", "case_number",
+        parse_timestamp("date").alias("occurrence_date"),
+        "primary_type",
+        normalize_district("district").alias("district"),
+        "latitude", "longitude",
+        make_point("latitude", "longitude").alias("location"),
+        point_wkt("latitude", "longitude").alias("location_wkt"),
+        *[F.col(c) for c in extra],
+    )
 
 
 def curated_rejects(snapshot: DataFrame) -> DataFrame:
@@ -92,9 +147,8 @@ def curated_rejects(snapshot: DataFrame) -> DataFrame:
     for a valid row whose id has a valid row with a smaller ``feed_offset``.
     Each snapshot row is either kept by :func:`curated_incidents` or here.
     """
-    rows = snapshot.select("feed_offset", "id", "latitude", "longitude").withColumn(
-        "status", coordinate_status("latitude", "longitude")
-    )
+    rows = with_coordinates(snapshot.select("feed_offset", "id", "latitude", "longitude")).select(
+        "feed_offset", "id", "latitude", "longitude", F.col("coord_status").alias("status"))
     invalid = rows.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
     valid = rows.where(F.col("status") == "ok").drop("status")
     kept = valid.groupBy("id").agg(F.min("feed_offset").alias("kept_offset"))
