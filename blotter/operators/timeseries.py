@@ -139,29 +139,32 @@ def rolling_report(
 ) -> DataFrame:
     """The zero-filled rolling report for one category, sorted for display.
 
-    Columns: ``crime_date, district, daily_count, rolling_avg_7d``.
+    Columns: ``crime_date, district, daily_count, rolling_avg_7d``.  It is
+    the grouped report with one constant group: the anchor is taken from the
+    per-day counts inside the same query, so the input is read once and no
+    value passes through the driver.
     """
-    spark = df.sparkSession
-    matched = filter_category(df, category_col, category)
-    anchor = latest_date(matched, ts_col)
-    if anchor is None:
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    start = dt.datetime.combine(anchor - dt.timedelta(days=lookback_days), dt.time())
-    recent = matched.where(F.col(ts_col) >= F.lit(start))
-    # A constant group key lets the single report share the grouped plan; the
-    # spine joined on it is one row of at most lookback_days + 1 dates.
-    counts = (
-        daily_counts(recent, ts_col, [key], id_col)
-        .withColumn("_group", F.lit(category))
-        .withColumn("anchor", F.lit(anchor))
-    )
-    report = _report_from_counts(counts, ["_group"], key, rows, report_days, lookback_days, spine, null_safe)
-    report = report.drop("_group")
+    matched = filter_category(df, category_col, category).withColumn("_group", F.lit(category))
+    report = _grouped_report(matched, "_group", ts_col, key, id_col, rows, report_days,
+                             lookback_days, spine, null_safe).drop("_group")
     if key != "district":
         report = report.withColumnRenamed(key, "district")
     return sort_report(report, [])
 
 
+def _grouped_report(df: DataFrame, group_col: str, ts_col: str, key: str, id_col: str, rows: int,
+                    report_days: int, lookback_days: int, spine: str, null_safe: bool) -> DataFrame:
+    """Unsorted grouped report (see :func:`rolling_report_by_group`)."""
+    per_day = df.groupBy(group_col, F.to_date(ts_col).alias("crime_date"), key).agg(
+        F.count(id_col).alias("daily_count")
+    )
+    anchors = per_day.groupBy(group_col).agg(F.max("crime_date").alias("anchor"))
+    counts = per_day.join(anchors, group_col).where(
+        F.col("crime_date") >= F.date_sub("anchor", lookback_days)
+    )
+    return _report_from_counts(counts, [group_col], key, rows, report_days, lookback_days, spine, null_safe)
+
+
 def rolling_report_by_group(
     df: DataFrame,
     group_col: str = "category",
@@ -181,12 +184,6 @@ def rolling_report_by_group(
     counts and join back to them, never to the rows.  No group's rows reach
     the driver.
     """
-    per_day = df.groupBy(group_col, F.to_date(ts_col).alias("crime_date"), key).agg(
-        F.count(id_col).alias("daily_count")
-    )
-    anchors = per_day.groupBy(group_col).agg(F.max("crime_date").alias("anchor"))
-    counts = per_day.join(anchors, group_col).where(
-        F.col("crime_date") >= F.date_sub("anchor", lookback_days)
-    )
-    report = _report_from_counts(counts, [group_col], key, rows, report_days, lookback_days, spine, null_safe)
+    report = _grouped_report(df, group_col, ts_col, key, id_col, rows, report_days,
+                             lookback_days, spine, null_safe)
     return sort_report(report, [group_col], key)
