@@ -39,13 +39,9 @@ def filter_category(df: DataFrame, col: str, value: str, case_sensitive: bool =
     return df.where(F.lower(F.col(col)) == F.lit(value.lower()))
 
 
-def latest_date(df: DataFrame, ts_col: str):
-    """Latest calendar day of ``ts_col`` as a Python date, or ``None`` when empty.
-
-    Only this one scalar reaches the driver; callers turn it into a literal so
-    that the lookback filter reaches the Parquet scan.
-    """
-    return df.agg(F.max(F.to_date(ts_col)).alias("d")).first()["d"]
+def latest_date(df: DataFrame, ts_col: str) -> DataFrame:
+    """One row: ``latest_day``, the latest calendar day of ``ts_col`` (NULL when empty)."""
+    return df.agg(F.max(F.to_date(ts_col)).alias("latest_day"))
 
 
 def trailing_days(df: DataFrame, date_col: str, anchor, days: int, inclusive: bool) -> DataFrame:
@@ -81,20 +77,13 @@ def sort_report(df: DataFrame, keys: list[str], key: str = "district", date_col:
     return df.orderBy(*[F.asc_nulls_first(k) for k in keys], F.asc_nulls_first(key), F.desc(date_col))
 
 
-def _report_from_counts(
-    counts: DataFrame,
-    groups: list[str],
-    key: str,
-    rows: int,
-    report_days: int,
-    lookback_days: int,
-    spine: str,
-    null_safe: bool,
-) -> DataFrame:
-    """Grid, zero fill, rolling mean and trim for counts that carry an ``anchor`` column.
+def dense_grid(counts: DataFrame, groups: list[str], key: str, spine: str = "observed",
+               lookback_days: int = 36) -> DataFrame:
+    """Every spine date x key pair per group: ``groups, anchor, key, crime_date``.
 
-    ``counts`` has ``groups``, ``anchor``, ``crime_date``, ``key`` and
-    ``daily_count`` and already covers only each group's lookback window.
+    ``spine="observed"`` uses the dates present in ``counts``; ``"calendar"``
+    every day from ``anchor - lookback_days`` to the anchor.  A group's date
+    list is bounded by its lookback window, so it is one small array.
     """
     if spine == "observed":
         dates = counts.groupBy(*groups, "anchor").agg(
@@ -108,22 +97,55 @@ def _report_from_counts(
     else:
         raise ValueError("spine must be 'observed' or 'calendar'")
     keys = counts.select(*groups, key).distinct()
-    grid = keys.join(dates, groups).select(*groups, "anchor", key, F.explode("dates").alias("crime_date"))
+    return keys.join(dates, groups).select(*groups, "anchor", key, F.explode("dates").alias("crime_date"))
+
+
+def fill_missing(grid: DataFrame, counts: DataFrame, groups: list[str], key: str,
+                 value_col: str = "daily_count", null_safe: bool = False) -> DataFrame:
+    """Left-join ``counts`` onto ``grid`` by group, date and key; a miss becomes 0.
+
+    With ``null_safe=False`` a NULL key never matches (its series is zeros).
+    """
     c = counts.select(
         *[F.col(g).alias(f"_c_{g}") for g in groups],
-        F.col("crime_date").alias("_c_date"), F.col(key).alias("_c_key"), F.col("daily_count").alias("_c_n"),
+        F.col("crime_date").alias("_c_date"), F.col(key).alias("_c_key"), F.col(value_col).alias("_c_n"),
     )
     on = [F.col(g) == F.col(f"_c_{g}") for g in groups] + [F.col("crime_date") == F.col("_c_date")]
     on.append(F.col(key).eqNullSafe(F.col("_c_key")) if null_safe else F.col(key) == F.col("_c_key"))
-    filled = grid.join(c, on, "left").select(
+    return grid.join(c, on, "left").select(
         *groups, "anchor", "crime_date", key,
-        F.coalesce(F.col("_c_n"), F.lit(0)).cast("bigint").alias("daily_count"),
+        F.coalesce(F.col("_c_n"), F.lit(0)).cast("bigint").alias(value_col),
     )
+
+
+def _report_from_counts(
+    counts: DataFrame,
+    groups: list[str],
+    key: str,
+    rows: int,
+    report_days: int,
+    lookback_days: int,
+    spine: str,
+    null_safe: bool,
+) -> DataFrame:
+    """Grid, zero fill, rolling mean and trim for counts that carry an ``anchor`` column.
+
+    ``counts`` has ``groups``, ``anchor``, ``crime_date``, ``key`` and
+    ``daily_count`` and already covers only each group's lookback window.
+    """
+    grid = dense_grid(counts, groups, key, spine, lookback_days)
+    filled = fill_missing(grid, counts, groups, key, null_safe=null_safe)
     averaged = rolling_average(filled, "daily_count", [*groups, key], "crime_date", rows=rows)
-    trimmed = averaged.where(F.col("crime_date") > F.date_sub("anchor", report_days))
+    trimmed = trailing_days(averaged, "crime_date", F.col("anchor"), report_days, inclusive=False)
     return trimmed.select(*groups, "crime_date", key, "daily_count", "rolling_avg_7d")
 
 
+def with_anchor(df: DataFrame, group_col: str, date_col: str = "crime_date") -> DataFrame:
+    """Attach each group's latest ``date_col`` as ``anchor`` (one row per group, joined by key)."""
+    anchors = df.groupBy(group_col).agg(F.max(date_col).alias("anchor"))
+    return df.join(anchors, group_col)
+
+
 def rolling_report(
     df: DataFrame,
     ts_col: str = "occurrence_date",
@@ -158,10 +180,8 @@ def _grouped_report(df: DataFrame, group_col: str, ts_col: str, key: str, id_col
     per_day = df.groupBy(group_col, F.to_date(ts_col).alias("crime_date"), key).agg(
         F.count(id_col).alias("daily_count")
     )
-    anchors = per_day.groupBy(group_col).agg(F.max("crime_date").alias("anchor"))
-    counts = per_day.join(anchors, group_col).where(
-        F.col("crime_date") >= F.date_sub("anchor", lookback_days)
-    )
+    counts = trailing_days(with_anchor(per_day, group_col), "crime_date", F.col("anchor"),
+                           lookback_days, inclusive=True)
     return _report_from_counts(counts, [group_col], key, rows, report_days, lookback_days, spine, null_safe)
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from blotter.plans import blocks
+from blotter.plans import blocks_sql as bsql
 from blotter.plans import feed as feed_jobs
 from blotter.plans import incidents
 from blotter.plans import incidents_sql as sql
@@ -30,6 +32,17 @@ CASES = [
     ("outside_area_points", incidents.outside_area_points, sql.OUTSIDE_AREA_POINTS_SQL),
     ("block_coordinate_backfill", incidents.block_coordinate_backfill, sql.BLOCK_COORDINATE_BACKFILL_SQL),
     ("feed_crawl_audit", feed_jobs.feed_crawl_audit, sql.FEED_CRAWL_AUDIT_SQL),
+    ("select_rename", blocks.select_rename, bsql.SELECT_RENAME_SQL),
+    ("row_count", blocks.row_count, bsql.ROW_COUNT_SQL),
+    ("duplicate_count", blocks.duplicate_count, bsql.DUPLICATE_COUNT_SQL),
+    ("dedupe_keep_first", blocks.dedupe_keep_first, bsql.DEDUPE_KEEP_FIRST_SQL),
+    ("distinct_values", blocks.distinct_values, bsql.DISTINCT_VALUES_SQL),
+    ("daily_counts", blocks.daily_counts, bsql.DAILY_COUNTS_SQL),
+    ("group_totals", blocks.group_totals, bsql.GROUP_TOTALS_SQL),
+    ("latest_date", blocks.latest_date, bsql.LATEST_DATE_SQL),
+    ("table_query", blocks.table_query, bsql.TABLE_QUERY_SQL),
+    ("trailing_days_filter", blocks.trailing_days_filter, bsql.TRAILING_DAYS_FILTER_SQL),
+    ("zero_fill_left_join", blocks.zero_fill_left_join, bsql.ZERO_FILL_LEFT_JOIN_SQL),
 ]
 
 ORDERED = {"theft_rolling_report", "rolling_report_calendar", "rolling_report_null_safe", "top_district_series"}
