@@ -2,10 +2,13 @@
 
 Layout of one stream's state folder:
 
-* ``table/bucket=<b>``: the current incident table, split by a hash bucket of
-  the id.  A micro-batch rewrites only the buckets its records touch
-  (copy-on-write with dynamic partition overwrite), so a batch costs the size
-  of those buckets, not of the table;
+* ``table/bucket=<b>``: the current incident table, split into id ranges of
+  ``bucket_width`` ids (``bucket = floor(id / bucket_width)``).  A micro-batch
+  rewrites only the buckets its records touch (copy-on-write with dynamic
+  partition overwrite), so a batch costs the size of those buckets, not of
+  the table.  Ids grow with time and the feed revises recent incidents, so a
+  batch touches few, recent buckets; each holds at most ``bucket_width`` rows;
+* ``layout``: the bucket width chosen on the first run, reused on restarts;
 * ``stops/batch_id=<n>``: the first empty page offset of each crawl seen in a
   batch; pages at or beyond a crawl's stop are ignored, as in replay;
 * ``staged/batch_id=<n>``: the merged rows of a batch's buckets, written before
@@ -44,19 +47,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def id_bucket(id_col: str = "id", buckets: int = 64):
-    return F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets)).cast("int")
+def id_bucket(id_col: str = "id", width: int = 100_000):
+    """Bucket of an id range: ``floor(id / width)``."""
+    return F.floor(F.col(id_col) / F.lit(width)).cast("bigint")
 
 
 class FeedUpsertStream:
     """A restartable stream that merges feed responses into a bucketed incident table."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, buckets: int = 64, on_batch=None):
+    def __init__(self, spark: SparkSession, state_dir: str, bucket_width: int = 100_000, on_batch=None):
         checkpoint_root(spark)
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
-        self.buckets = buckets
         self.on_batch = on_batch
+        layout = f"{self.state_dir}/layout"
+        if path_exists(spark, layout):
+            bucket_width = spark.read.parquet(layout).first()["bucket_width"]
+        self.bucket_width = int(bucket_width)
 
     @property
     def table_path(self) -> str:
@@ -66,9 +73,15 @@ class FeedUpsertStream:
         """Store the starting table (once; a restart keeps the table it finds)."""
         if path_exists(self.spark, self.table_path):
             return
-        start = self._with_order_keys(versions)
-        start.withColumn("bucket", id_bucket(buckets=self.buckets)).write.mode("overwrite") \
-            .partitionBy("bucket").parquet(self.table_path)
+        self.spark.createDataFrame([(self.bucket_width,)], "bucket_width bigint") \
+            .write.mode("overwrite").parquet(f"{self.state_dir}/layout")
+        start = self._with_order_keys(versions).withColumn("bucket", self._bucket())
+        # Range partitioning by id gives each task a contiguous id range, so it
+        # writes files for few buckets.
+        start.repartitionByRange("id").write.mode("overwrite").partitionBy("bucket").parquet(self.table_path)
+
+    def _bucket(self):
+        return id_bucket(width=self.bucket_width)
 
     def _with_order_keys(self, versions: DataFrame) -> DataFrame:
         """Latest version per id with its order keys kept for later merges."""
@@ -97,8 +110,7 @@ class FeedUpsertStream:
                 chosen = chosen.join(stops, "crawl_id", "left").where(
                     F.col("stop_offset").isNull() | (F.col("request_offset") < F.col("stop_offset"))
                 ).drop("stop_offset")
-            versions = feed.feed_versions(feed.records_to_table(chosen)).withColumn(
-                "bucket", id_bucket(buckets=self.buckets))
+            versions = feed.feed_versions(feed.records_to_table(chosen)).withColumn("bucket", self._bucket())
             # Materialise the batch's versions once: they feed both the bucket
             # list and the merge.
             versions = versions.checkpoint(eager=True)
@@ -107,7 +119,7 @@ class FeedUpsertStream:
                 current = spark.read.parquet(self.table_path).where(F.col("bucket").isin(touched))
                 merged = self._with_order_keys(
                     current.drop("bucket").unionByName(versions.drop("bucket"))
-                ).withColumn("bucket", id_bucket(buckets=self.buckets))
+                ).withColumn("bucket", self._bucket())
                 validate_rows(merged, "id", CURATED_MAX_LENGTHS)
                 merged.write.mode("overwrite").parquet(staged_path)
             else:
