@@ -227,6 +227,47 @@ def block_coordinate_backfill(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def arrest_share_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of curated incidents that ended in an arrest, per district and category.
+
+    One aggregation over the curated rows (map-side combined); ``arrest`` is
+    the snapshot's text flag, true when it reads ``true`` in any case.
+    """
+    rows = curated_rows(spark, tables_dir, extra=("arrest",))
+    made = F.lower(F.trim("arrest")) == "true"
+    per_group = rows.groupBy("district", F.upper("primary_type").alias("category")).agg(
+        F.count(F.lit(1)).alias("n_incidents"),
+        F.count_if(made).alias("n_arrests"),
+    )
+    return per_group.withColumn("arrest_share", F.col("n_arrests") / F.col("n_incidents"))
+
+
+def district_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per district, category and week (Monday start) against the week before.
+
+    ``n_prev_week`` counts the preceding calendar week (0 when it had none);
+    the comparison is an equi-join of the weekly counts on the shifted week,
+    so no window orders a district's whole history in one task.
+    """
+    rows = curated_rows(spark, tables_dir)
+    weekly = rows.where(F.col("occurrence_date").isNotNull()).groupBy(
+        "district", F.upper("primary_type").alias("category"),
+        F.to_date(F.date_trunc("week", "occurrence_date")).alias("week_start"),
+    ).agg(F.count(F.lit(1)).alias("n_incidents"))
+    prev = weekly.select(
+        F.col("district").alias("_d"), F.col("category").alias("_c"),
+        F.date_add("week_start", 7).alias("_w"), F.col("n_incidents").alias("_n"),
+    )
+    on = [F.col("district").eqNullSafe(F.col("_d")), F.col("category") == F.col("_c"),
+          F.col("week_start") == F.col("_w")]
+    joined = weekly.join(prev, on, "left")
+    n_prev = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "district", "category", "week_start", F.col("n_incidents").cast("bigint").alias("n_incidents"),
+        n_prev.alias("n_prev_week"), (F.col("n_incidents") - n_prev).cast("bigint").alias("change"),
+    )
+
+
 # -- layouts -------------------------------------------------------------------
 
 def incidents_by_month_layout(spark: SparkSession, tables_dir: str) -> DataFrame:

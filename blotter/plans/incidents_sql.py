@@ -299,3 +299,33 @@ SELECT r.crawl_id, n_requests, n_throttled, n_failed,
        coalesce(tiled, false) AS tiled, coalesce(ended_empty, false) AS ended_empty
 FROM r LEFT JOIN ps USING (crawl_id) LEFT JOIN t USING (crawl_id)
 """
+
+ARREST_SHARE_BY_DISTRICT_SQL = f"""
+WITH status AS ({COORDINATE_STATUS_SQL}),
+kept AS (
+    SELECT * FROM status WHERE coord_status = 'ok'
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY feed_offset) = 1
+)
+SELECT {NORMALIZED_DISTRICT_SQL.format(c='district')} AS district, upper(primary_type) AS category,
+       count(*) AS n_incidents,
+       count(*) FILTER (WHERE lower(trim(arrest)) = 'true') AS n_arrests,
+       count(*) FILTER (WHERE lower(trim(arrest)) = 'true') / count(*) AS arrest_share
+FROM kept
+GROUP BY ALL
+"""
+
+DISTRICT_WEEKLY_TREND_SQL = f"""
+WITH weekly AS (
+    SELECT district, upper(primary_type) AS category,
+           CAST(date_trunc('week', occurrence_date) AS DATE) AS week_start, count(*) AS n
+    FROM ({CURATED_INCIDENTS_SQL})
+    WHERE occurrence_date IS NOT NULL
+    GROUP BY ALL
+)
+SELECT w.district, w.category, w.week_start, w.n AS n_incidents,
+       coalesce(p.n, 0) AS n_prev_week, w.n - coalesce(p.n, 0) AS change
+FROM weekly w
+LEFT JOIN weekly p
+  ON p.district IS NOT DISTINCT FROM w.district AND p.category = w.category
+ AND p.week_start + 7 = w.week_start
+"""

@@ -32,6 +32,8 @@ CASES = [
     ("outside_area_points", incidents.outside_area_points, sql.OUTSIDE_AREA_POINTS_SQL),
     ("block_coordinate_backfill", incidents.block_coordinate_backfill, sql.BLOCK_COORDINATE_BACKFILL_SQL),
     ("feed_crawl_audit", feed_jobs.feed_crawl_audit, sql.FEED_CRAWL_AUDIT_SQL),
+    ("arrest_share_by_district", incidents.arrest_share_by_district, sql.ARREST_SHARE_BY_DISTRICT_SQL),
+    ("district_weekly_trend", incidents.district_weekly_trend, sql.DISTRICT_WEEKLY_TREND_SQL),
     ("select_rename", blocks.select_rename, bsql.SELECT_RENAME_SQL),
     ("row_count", blocks.row_count, bsql.ROW_COUNT_SQL),
     ("duplicate_count", blocks.duplicate_count, bsql.DUPLICATE_COUNT_SQL),
