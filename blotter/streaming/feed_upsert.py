@@ -90,7 +90,7 @@ class FeedUpsertStream:
         return best.select("id", *[f"v.{c}" for c in payload], "v.updated_on", *[f"v.{c}" for c in ORDER_KEYS])
 
     def table(self) -> DataFrame:
-        """The current table with the contract's columns."""
+        """The current table with the curated columns plus ``updated_on``."""
         return self.spark.read.parquet(self.table_path).select(*TABLE_COLUMNS)
 
     def _stops(self) -> DataFrame | None:
