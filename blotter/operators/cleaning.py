@@ -146,18 +146,26 @@ def curated_rejects(snapshot: DataFrame) -> DataFrame:
     Reasons: ``missing_coordinates``, ``out_of_bounds``, and ``duplicate_id``
     for a valid row whose id has a valid row with a smaller ``feed_offset``.
     Each snapshot row is either kept by :func:`curated_incidents` or here.
+
+    Valid rows are first counted per ``(id, feed_offset)`` with their
+    coordinates (copies share an offset, so a heavily copied row becomes one
+    row with a count, combined on the map side).  The pairs that are not an
+    id's first are found with an anti join on the pair itself, which spreads
+    an id with many rows over many tasks, and each pair is then repeated as
+    many times as it occurred.
     """
     rows = with_coordinates(snapshot.select("feed_offset", "id", "latitude", "longitude")).select(
         "feed_offset", "id", "latitude", "longitude", F.col("coord_status").alias("status"))
-    invalid = rows.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
-    valid = rows.where(F.col("status") == "ok").drop("status")
-    kept = valid.groupBy("id").agg(F.min("feed_offset").alias("kept_offset"))
-    duplicates = (
-        valid.join(kept, "id")
-        .where(F.col("feed_offset") != F.col("kept_offset"))
-        .select("feed_offset", "id", "latitude", "longitude", F.lit("duplicate_id").alias("reason"))
-    )
-    return invalid.select("feed_offset", "id", "latitude", "longitude", "reason").unionByName(duplicates)
+    invalid = rows.where(F.col("status") != "ok").select(
+        "feed_offset", "id", "latitude", "longitude", F.col("status").alias("reason"))
+    pairs = rows.where(F.col("status") == "ok").groupBy("id", "feed_offset", "latitude", "longitude").agg(
+        F.count(F.lit(1)).alias("n"))
+    firsts = pairs.groupBy("id").agg(F.min("feed_offset").alias("feed_offset"))
+    later = pairs.join(firsts, ["id", "feed_offset"], "left_anti")
+    repeated = later.select(F.explode(F.array_repeat(
+        F.struct("feed_offset", "id", "latitude", "longitude"), F.col("n").cast("int"))).alias("r"))
+    duplicates = repeated.select("r.*", F.lit("duplicate_id").alias("reason"))
+    return invalid.unionByName(duplicates)
 
 
 def raw_incidents(snapshot: DataFrame) -> DataFrame:

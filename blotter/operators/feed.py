@@ -229,8 +229,9 @@ def revisions(snapshot: DataFrame, records: DataFrame) -> DataFrame:
         F.col("id").try_cast("bigint").alias("id"),
         "updated_on", "district", "primary_type", F.lit(1).alias("from_feed"),
     ).where(F.col("id").isNotNull())
+    # No join picks the revised ids: all versions are aggregated per id (combined
+    # on the map side) and ids without a feed record are dropped afterwards.
     snap = snapshot.select("id", "updated_on", "district", "primary_type", F.lit(0).alias("from_feed"))
-    snap = snap.join(feed.select("id").distinct(), "id", "left_semi")
     versions = snap.unionByName(feed).select(
         "id", "from_feed",
         parse_timestamp("updated_on", errors="coerce").alias("updated_on"),
@@ -242,7 +243,7 @@ def revisions(snapshot: DataFrame, records: DataFrame) -> DataFrame:
         some_null = F.count(F.lit(1)) > F.count(c)
         return (F.min(c) != F.max(c)) | (some_null & (F.count(c) > 0))
 
-    return versions.groupBy("id").agg(
+    per_id = versions.groupBy("id").agg(
         F.sum(1 - F.col("from_feed")).cast("bigint").alias("n_snapshot_rows"),
         F.sum("from_feed").cast("bigint").alias("n_feed_records"),
         F.min("updated_on").alias("first_updated_on"),
@@ -250,3 +251,4 @@ def revisions(snapshot: DataFrame, records: DataFrame) -> DataFrame:
         F.coalesce(changed("d"), F.lit(False)).alias("district_changed"),
         F.coalesce(changed("c"), F.lit(False)).alias("category_changed"),
     )
+    return per_id.where(F.col("n_feed_records") > 0)

@@ -10,6 +10,7 @@ import pytest
 from blotter.operators.feed import RECORD_COLUMNS
 from blotter.plans import feed as jobs
 from blotter.plans import incidents
+from tests import handmail
 from tests.conftest import tables_dir
 
 SCALES = ["sf0.01", "odd"]
@@ -117,5 +118,47 @@ def test_revisions_cover_ids_with_feed_records(spark, scale, replay):
         if isinstance(rid, str) and rid.lstrip("+-").isdigit():
             per_id[int(rid)] += 1
     assert set(got) == set(per_id)
+    snap = collections.defaultdict(list)
+    for r in jobs.snapshot(spark, tables_dir(scale)).collect():
+        snap[r["id"]].append(r.asDict())
+    feed_versions = collections.defaultdict(list)
+    for r in replay:
+        rid = r["raw"].get("id")
+        if isinstance(rid, str) and rid.lstrip("+-").isdigit():
+            feed_versions[int(rid)].append(r["raw"])
     for i, n in per_id.items():
-        assert got[i]["n_feed_records"] == n
+        versions = snap[i] + feed_versions[i]
+        stamps = [s for s in (parse_stamp(v.get("updated_on")) for v in versions) if s is not None]
+        row = got[i]
+        assert row["n_feed_records"] == n
+        assert row["n_snapshot_rows"] == len(snap[i])
+        assert row["first_updated_on"] == (min(stamps) if stamps else None)
+        assert row["last_updated_on"] == (max(stamps) if stamps else None)
+        assert row["district_changed"] == (len({district_code(v.get("district")) for v in versions}) > 1)
+        categories = {None if v.get("primary_type") is None else v["primary_type"].upper() for v in versions}
+        assert row["category_changed"] == (len(categories) > 1)
+
+
+def parse_stamp(text):
+    """The two timestamp shapes the feed writes; anything else is no time."""
+    import datetime as dt
+
+    for fmt in ("%Y-%m-%dT%H:%M:%S.%f", "%Y-%m-%d %H:%M:%S"):
+        try:
+            if text is not None and len(text) == (23 if "T" in fmt else 19):
+                return dt.datetime.strptime(text, fmt)
+        except ValueError:
+            pass
+    return None
+
+
+def district_code(text):
+    """District as the curated table writes it: trimmed, digit codes without leading zeros."""
+    if text is None:
+        return None
+    t = text.strip(handmail.WS_CHARS)
+    if t in ("", "nan"):
+        return None
+    if t.isascii() and t.isdigit():
+        return t.lstrip("0") or "0"
+    return t
