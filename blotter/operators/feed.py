@@ -55,13 +55,27 @@ def crawl_stops(pages: DataFrame) -> DataFrame:
     return empty.groupBy("crawl_id").agg(F.min("request_offset").alias("stop_offset"))
 
 
+# Copies of each crawl's stop when pages meet it (see before_stops).
+STOP_SALTS = 16
+
+
+def before_stops(chosen: DataFrame, stops: DataFrame) -> DataFrame:
+    """Pages whose offset is below their crawl's stop (all pages of a crawl without one).
+
+    The join is salted: each page takes one of ``STOP_SALTS`` salts by offset
+    hash and each crawl's stop row is copied once per salt, so a crawl holding
+    most of the pages (and their bodies) is joined by many tasks.
+    """
+    salted = chosen.withColumn("_salt", F.pmod(F.xxhash64("request_offset"), F.lit(STOP_SALTS)))
+    copies = stops.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STOP_SALTS - 1))))
+    return salted.join(copies, ["crawl_id", "_salt"], "left").where(
+        F.col("stop_offset").isNull() | (F.col("request_offset") < F.col("stop_offset"))
+    ).drop("stop_offset", "_salt")
+
+
 def replay_pages(pages: DataFrame) -> DataFrame:
     """The pages that count: distinct 200 responses before each crawl's first empty page."""
-    chosen = distinct_pages(pages)
-    stops = crawl_stops(pages)
-    return chosen.join(stops, "crawl_id", "left").where(
-        F.col("stop_offset").isNull() | (F.col("request_offset") < F.col("stop_offset"))
-    ).drop("stop_offset")
+    return before_stops(distinct_pages(pages), crawl_stops(pages))
 
 
 def records_to_table(pages: DataFrame, json_col: str = "body", schema=RECORD_SCHEMA,

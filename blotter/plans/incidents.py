@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 
 SNAPSHOT = "incident_snapshot"
 
+# Copies of each block's donor means in the coordinate backfill (see there).
+BACKFILL_SALTS = 16
+
 # The area the incident data should cover (the city's bounding box).
 CITY_BOX = {"lat_min": 41.64, "lat_max": 42.03, "lon_min": -87.94, "lon_max": -87.52}
 
@@ -219,7 +222,12 @@ def block_coordinate_backfill(spark: SparkSession, tables_dir: str) -> DataFrame
         F.avg("latitude").cast("double").alias("latitude"),
         F.avg("longitude").cast("double").alias("longitude"),
     )
-    out = targets.join(donors, "block", "left")
+    # Salting: each target takes one of BACKFILL_SALTS salts by id hash and the
+    # per-block means are copied once per salt, so a block holding a large
+    # share of the targets is joined by many tasks.
+    salted_targets = targets.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(BACKFILL_SALTS)))
+    salted_donors = donors.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(BACKFILL_SALTS - 1))))
+    out = salted_targets.join(salted_donors, ["block", "_salt"], "left")
     return out.select(
         "id", "block",
         F.coalesce(F.col("n_donors"), F.lit(0)).cast("bigint").alias("n_donors"),

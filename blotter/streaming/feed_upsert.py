@@ -107,9 +107,7 @@ class FeedUpsertStream:
             chosen = feed.distinct_pages(pages)
             stops = self._stops()
             if stops is not None:
-                chosen = chosen.join(stops, "crawl_id", "left").where(
-                    F.col("stop_offset").isNull() | (F.col("request_offset") < F.col("stop_offset"))
-                ).drop("stop_offset")
+                chosen = feed.before_stops(chosen, stops)
             versions = feed.feed_versions(feed.records_to_table(chosen)).withColumn("bucket", self._bucket())
             # Materialise the batch's versions once: they feed both the bucket
             # list and the merge.
