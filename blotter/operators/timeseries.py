@@ -26,8 +26,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-REPORT_SCHEMA = "crime_date date, district string, daily_count bigint, rolling_avg_7d double"
-
 
 def filter_category(df: DataFrame, col: str, value: str, case_sensitive: bool = False) -> DataFrame:
     """Rows whose ``col`` equals ``value``; case is ignored unless ``case_sensitive``.

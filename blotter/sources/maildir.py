@@ -12,7 +12,6 @@ is worth compacting a large tree into that Parquet layout once.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd

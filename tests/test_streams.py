@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import feed as feed_jobs
-from blotter.plans import incidents, mail, streams
+from blotter.plans import mail, streams
 from blotter.operators import timeseries
 from tests.conftest import tables_dir
 
