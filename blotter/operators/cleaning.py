@@ -179,4 +179,12 @@ def backfill(df: DataFrame, col: str, value: Column, condition: Column) -> DataF
 
 
 def filter_min_length(df: DataFrame, col: str, min_chars: int = 10) -> DataFrame:
-    return df.where(F.length(col) >= min_chars)
+    """Rows whose ``col`` has at least ``min_chars`` characters.
+
+    Written as the explode of a zero-or-one element array rather than a
+    filter: a filter would be pushed below the projection that computes
+    ``col`` and evaluate that expression (for example the cleaning regexes) a
+    second time; the generator keeps it computed once.
+    """
+    kept = F.filter(F.array(F.col(col)), lambda v: F.length(v) >= min_chars)
+    return df.select(*[F.explode(kept).alias(c) if c == col else F.col(c) for c in df.columns])

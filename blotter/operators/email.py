@@ -25,6 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from blotter.functions.text import clean_body, clean_steps, normalize_whitespace
 from blotter.functions.tokens import chunk_count, chunk_sizes, whitespace_chunks, word_count
+from blotter.operators.cleaning import filter_min_length
 from blotter.session import ship_package
 from blotter.sources.maildir import decode_text
 
@@ -98,11 +99,9 @@ def email_table(parsed: DataFrame) -> DataFrame:
 def clean_email_table(parsed: DataFrame, min_chars: int = 10) -> DataFrame:
     """``path, Date, From, To, Cleaned_Body``: cleaned bodies of at least ``min_chars``."""
     good, _ = split_errors(parsed)
-    # Exploding a zero-or-one element array keeps long enough bodies: unlike
-    # a filter on the cleaned column, it is not pushed below the projection,
-    # so the cleaning regexes run once per email, not twice.
-    kept = F.filter(F.array(clean_body("raw_body")), lambda b: F.length(b) >= min_chars)
-    return good.select("path", "Date", "From", "To", F.explode(kept).alias("Cleaned_Body"))
+    cleaned = good.select("path", "Date", "From", "To", clean_body("raw_body").alias("Cleaned_Body"))
+    # Not a plain filter: see filter_min_length (the regexes run once per email).
+    return filter_min_length(cleaned, "Cleaned_Body", min_chars)
 
 
 def explode_chunks(df: DataFrame, chunks_col: str, index_col: str = "chunk_index",
