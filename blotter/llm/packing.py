@@ -86,11 +86,14 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(sorted(runs), np.int64).reshape(-1, 4)
 
 
-def cut_pieces(documents: DataFrame, tokenizer: str, end: int, capacity: int) -> DataFrame:
+PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
+
+
+def cut_pieces(documents: DataFrame, tokenizer: str, end: int, capacity: int, with_ids: bool) -> DataFrame:
     """Encode each text, append ``end``, and cut what is longer than ``capacity``.
 
-    Gives ``doc_id, piece, start, length, ids, task, rank``, where ``rank`` counts the
-    earlier pieces of the same length in the same task.
+    Gives the columns of ``PIECE`` with ``task`` and ``rank``, which counts the earlier
+    pieces of the same length in the same task.
     """
     ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
@@ -110,25 +113,30 @@ def cut_pieces(documents: DataFrame, tokenizer: str, end: int, capacity: int) ->
             rank[order] = np.arange(len(length)) + np.repeat(seen[kinds] - first, times)
             seen[kinds] += times
             stops = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+            data = ids.astype("<u4").tobytes()  # checksums are over little-endian 32-bit ids
+            crcs = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(stops.tolist(), stops[1:].tolist())]
+            kept = pa.ListArray.from_arrays(stops, ids.astype(np.int32)) if with_ids else pa.nulls(
+                len(piece), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(n)), parts))),
-                 pa.array(piece, pa.int32()), pa.array(start), pa.array(length),
-                 pa.ListArray.from_arrays(stops, ids.astype(np.int32)),
+                 pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(crcs, pa.int64()), kept,
                  pa.array(np.full(len(piece), TaskContext.get().partitionId(), np.int32)), pa.array(rank)],
-                ["doc_id", "piece", "start", "length", "ids", "task", "rank"])
+                ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "task", "rank"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids array<int>, task int, rank long")
+        cut, f"{PIECE}, task int, rank long")
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, end: int, capacity: int = 4096) -> DataFrame:
-    """Place every piece of every document: ``doc_id, piece, start, length, ids, sequence_id, offset``.
+def pack_documents(documents: DataFrame, tokenizer: str, end: int, capacity: int = 4096,
+                   with_ids: bool = True) -> DataFrame:
+    """Place every piece of every document: the columns of ``PIECE``, ``sequence_id`` and ``offset``.
 
     ``start`` is the piece's place in its document and ``offset`` that in its sequence,
     which has no gaps.  A null text counts as empty and still has its end token;
-    repeated rows are packed as documents of their own.
+    repeated rows are packed as documents of their own.  ``with_ids=False`` leaves ``ids``
+    null, for a plan without the data.
     """
-    pieces = stored(cut_pieces(documents, tokenizer, end, capacity), "pieces")
+    pieces = stored(cut_pieces(documents, tokenizer, end, capacity, with_ids), "pieces")
     by_task = pieces.groupBy("length", "task").count()
     earlier = Window.partitionBy("length").orderBy("task")
     bases = by_task.select("length", "task", (F.sum("count").over(earlier) - F.col("count")).alias("base"))
@@ -147,11 +155,6 @@ def pack_documents(documents: DataFrame, tokenizer: str, end: int, capacity: int
                 [*batch.schema.names[:-1], "sequence_id", "offset"])
 
     return (pieces.join(bases, ["length", "task"])
-            .select("doc_id", "piece", "start", "length", "ids", (F.col("rank") + F.col("base")).alias("rank"))
-            .mapInArrow(place, "doc_id long, piece int, start long, length long, ids array<int>, "
-                               "sequence_id long, offset long"))
-
-
-def crc32_of(ids: np.ndarray) -> int:
-    """Checksum of token ids as little-endian unsigned 32-bit integers."""
-    return zlib.crc32(np.ascontiguousarray(ids, "<u4"))
+            .select("doc_id", "piece", "start", "length", "ids_crc32", "ids",
+                    (F.col("rank") + F.col("base")).alias("rank"))
+            .mapInArrow(place, f"{PIECE}, sequence_id long, offset long"))
