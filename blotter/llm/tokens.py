@@ -52,9 +52,8 @@ class Encoder:
         new = [p for p in pieces if p not in known]
         found = dict(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
         ids = [known[p] if p in known else found[p] for p in pieces]
-        if len(known) + len(found) > REMEMBERED:
-            known.clear()
-        known.update((p, i) for p, i in found.items() if len(p) <= 40)
+        if len(known) < REMEMBERED:  # frequent words come early
+            known.update((p, i) for p, i in found.items() if len(p) <= 40)
         return ids
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
