@@ -100,7 +100,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, end: int, capacity: int, wi
 
     def cut(batches):
         encoder, seen = Encoder.of(shared.value), np.zeros(capacity + 1, np.int64)
-        for batch in portions(batches, 8 << 20):
+        for batch in portions(batches, 4 << 20):
             ids, offsets = encoder.encode(batch.column("text"), end)
             n = np.diff(offsets)
             parts = -(-n // capacity)

@@ -86,7 +86,7 @@ def write_records(documents: DataFrame, path: str, tokenizer: str, end: int) ->
         encoder = Encoder.of(shared.value)
         width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 and end < 1 << 16 else 4
         block, size = [], 0
-        for batch in portions(batches, 8 << 20):
+        for batch in portions(batches, 4 << 20):
             ids, offsets = encoder.encode(batch.column("text"), end)
             for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
                 block.append(frame(doc_id, ids[offsets[i]:offsets[i + 1]], width))

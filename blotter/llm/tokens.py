@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 # All Unicode white space, as the tokenizers' patterns see it.
 SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,7 +50,10 @@ class Encoder:
     def _ids(self, pieces: list[str]) -> list[list[int]]:
         known = self.known
         new = [p for p in pieces if p not in known]
-        found = dict(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        found = {}
+        for i in range(0, len(new), 5_000):  # the library's results are far larger than their ids
+            part = new[i:i + 5_000]
+            found.update(zip(part, [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]))
         ids = [known[p] if p in known else found[p] for p in pieces]
         if len(known) < REMEMBERED:  # frequent words come early
             known.update((p, i) for p, i in found.items() if len(p) <= 40)

@@ -46,7 +46,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def portions(batches, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def portions(batches, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of the batches whose ``text`` takes about ``max_bytes``; a longer text comes alone."""
     for batch in batches:
         if not batch.num_rows:
