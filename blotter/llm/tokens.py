@@ -9,7 +9,7 @@ which a space touches other white space are encoded in one piece.
 from __future__ import annotations
 
 import os
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 # All Unicode white space, as the tokenizers' patterns see it.
 SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,7 +37,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, definition: str) -> "Encoder":
@@ -47,13 +47,15 @@ class Encoder:
             cls._made[key] = cls(definition)
         return cls._made[key]
 
-    def _ids(self, pieces: list[str]) -> list[list[int]]:
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        """Each piece's ids, as the bytes of 32-bit integers."""
         known = self.known
         new = [p for p in pieces if p not in known]
         found = {}
         for i in range(0, len(new), 5_000):  # the library's results are far larger than their ids
             part = new[i:i + 5_000]
-            found.update(zip(part, [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]))
+            found.update(zip(part, [array("I", e.ids).tobytes() for e in
+                                    self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]))
         ids = [known[p] if p in known else found[p] for p in pieces]
         if len(known) < REMEMBERED:  # frequent words come early
             known.update((p, i) for p, i in found.items() if len(p) <= 40)
@@ -70,8 +72,8 @@ class Encoder:
             pieces, counts = lists.flatten(), pc.list_value_length(lists).to_numpy()
         pieces = pieces.dictionary_encode()
         ids = self._ids(pieces.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        table = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        table = np.frombuffer(b"".join(ids), np.uint32)
         used = pieces.indices.to_numpy()
         each = lengths[used]
         stops = np.cumsum(each)
