@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # Timestamp text the feed writes: ISO with milliseconds, or a space-separated
 # form without fractions.
-ISO_MILLIS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}$"
-SPACE_SECONDS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+ISO_MILLIS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}\z"
+SPACE_SECONDS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # Text that a CSV reader with default settings reads as a missing value.
 MISSING_TOKENS = [
@@ -23,7 +23,7 @@ MISSING_TOKENS = [
 ]
 
 # A plain decimal number, optionally signed, with an optional exponent.
-NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 # Every white-space character: Unicode White_Space plus the four
 # information separators U+001C to U+001F.
@@ -85,6 +85,27 @@ def coordinate_value(c) -> Column:
     return F.when(t.rlike(NUMBER), t.try_cast(WIDE_DECIMAL))
 
 
+def _significant(c) -> Column:
+    """The digits of a number's text from its first to its last that isn't 0."""
+    digits = F.regexp_replace(F.regexp_replace(strip_ws(c), r"[eE].*", ""), r"[^0-9]", "")
+    return F.regexp_replace(digits, "^0+|0+$", "")
+
+
+def _within(c, low, high) -> Column:
+    """Whether the number as written lies in ``[low, high]``.
+
+    :func:`coordinate_value` rounds beyond 18 decimals.  A value that lands on a
+    bound that way is compared with it by all of its digits.
+    """
+    value = coordinate_value(c)
+    inside = value.between(F.lit(low), F.lit(high))
+    for bound, outward in ((low, low < 0), (high, high > 0)):
+        digits = str(abs(Decimal(str(bound))).normalize()).replace(".", "").split("E")[0].strip("0")
+        beyond = _significant(c) > digits if outward else _significant(c) < digits
+        inside = inside & ~((value == F.lit(bound)) & beyond)
+    return inside
+
+
 def coordinate_status(lat, lon, bounds=WORLD) -> Column:
     """``'ok'``, ``'missing_coordinates'`` or ``'out_of_bounds'`` for a coordinate pair.
 
@@ -92,11 +113,7 @@ def coordinate_status(lat, lon, bounds=WORLD) -> Column:
     column; bounds are inclusive and tested before any rounding.
     """
     lat_min, lat_max, lon_min, lon_max = bounds
-    lat_v, lon_v = coordinate_value(lat), coordinate_value(lon)
-    in_range = (
-        lat_v.between(F.lit(lat_min), F.lit(lat_max))
-        & lon_v.between(F.lit(lon_min), F.lit(lon_max))
-    )
+    in_range = _within(lat, lat_min, lat_max) & _within(lon, lon_min, lon_max)
     return (
         F.when(~(is_numeric_text(lat) & is_numeric_text(lon)), F.lit("missing_coordinates"))
         .when(F.coalesce(in_range, F.lit(False)), F.lit("ok"))
@@ -117,7 +134,7 @@ def normalize_district(c) -> Column:
     t = strip_ws(c)
     return (
         F.when(t.isNull() | (t == "") | (t == "nan"), F.lit(None).cast("string"))
-        .when(t.rlike(r"^[0-9]+$"), F.regexp_replace(t, r"^0+(?=[0-9])", ""))
+        .when(t.rlike(r"^[0-9]+\z"), F.regexp_replace(t, r"^0+(?=[0-9])", ""))
         .otherwise(t)
     )
 

@@ -43,7 +43,6 @@ SIGNOFF_PHRASES = ["Best regards", "Regards", "Thanks", "Sincerely", "Thank you"
 FORWARD_HEADERS_RE = (
     rf"(?iudU)(?:(?<!-)-++{WS}*+Original Message{WS}*+-+|From:.*|To:.*|Sent:.*|Subject:.*)"
 )
-SIGNATURE_RE = rf"(?sU)(?:(?<!-)--|(?<!_)__|\n{WS}*\n)(?=[^ \n]*+\n?\z).*"
 SIGNOFF_RE = "(?isuU)(?:" + "|".join(SIGNOFF_PHRASES) + ").*"
 WHITESPACE_RE = rf"(?U){WS}+"
 
@@ -69,7 +68,28 @@ def strip_disclaimers(c, phrases: list[str] = DISCLAIMER_PHRASES) -> Column:
 
 
 def strip_signature(c) -> Column:
-    return F.regexp_replace(_col(c), SIGNATURE_RE, "")
+    """Cut from the earliest mark after which no space or inner line break follows.
+
+    Only the last word of the text and the white space before it can hold such a
+    mark, so the text is read from its end: the time doesn't depend on how many
+    blank lines or dashes stand before.
+    """
+    def cut(text: Column) -> Column:
+        backwards = F.reverse(text)
+        length = F.length(text)
+        word = F.length(F.regexp_extract(backwards, r"\A\n?[^ \n]*+", 0))  # the last word, a final line break included
+        blank = rf"(?U)\A\n{WS}*\n"
+        before = F.regexp_extract(F.substring(backwards, word + 1, length), blank, 0)
+        at_end = F.regexp_extract(backwards, blank, 0)
+        mark = F.regexp_instr(F.substring(text, length - word + 1, word), F.lit("--|__"))
+        start = F.least(
+            F.when(before != "", length - word - F.length(before)),
+            F.when(at_end != "", length - F.length(at_end)),
+            F.when(mark > 0, length - word + mark - 1),
+        )
+        return F.when(start.isNull(), text).otherwise(F.substring(text, F.lit(1), start))
+
+    return F.transform(F.array(_col(c)), cut)[0]
 
 
 def strip_signoff(c) -> Column:

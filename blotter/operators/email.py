@@ -1,11 +1,8 @@
 """Email rows from mail files: parse, clean, chunk, audit.
 
-Parsing is the one step that needs Python: each Arrow batch of file bytes is
-decoded and handed to the standard library's ``email`` parser (default
-legacy policy: header names ignore case, the first repeat wins, folded
-lines keep their breaks, encoded words stay encoded, bodies are not
-decoded).  Everything after it (white space, cleaning rules, windows,
-counts) is native Spark.
+Bytes are decoded in Python, because Spark's own decoder replaces invalid
+sequences instead of dropping them.  All else is native Spark.  Encoded words stay
+encoded and bodies are not decoded.
 
 A multipart message's body is its first part's content after that part's
 own headers.  When the first part is itself multipart the file cannot
@@ -15,70 +12,72 @@ instead of being dropped silently.
 
 from __future__ import annotations
 
-from email.parser import Parser
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType, StructField, StructType
 
 from blotter.functions.text import clean_body, clean_steps, normalize_whitespace
 from blotter.functions.tokens import chunk_count, chunk_sizes, whitespace_chunks, word_count
 from blotter.operators.cleaning import filter_min_length
-from blotter.session import ship_package
-from blotter.sources.maildir import decode_text
+from blotter.sources.maildir import decoded_text
 
-PARSED_SCHEMA = StructType([StructField(n, StringType()) for n in ("Date", "From", "To", "raw_body", "reason")])
 NESTED_MULTIPART = "nested multipart"
 
+# Header lines of a message: a name of printable ASCII, a colon, a value that goes on
+# over indented lines.  The possessive loops need no stack, however many lines match.
+HEADERS = r"\A(?:[!-9;-~]++:[^\n]*+(?:\n[ \t][^\n]*+)*+(?:\n|\z))*+"
+MULTIPART = r"(?i)\A\s*multipart/"
+BOUNDARY = r"""(?i);\s*boundary\s*=\s*(?:"([^"]*)"|([^;\s"]+))"""
+
+
+def header_value(headers: Column, name: str) -> Column:
+    """Value of the first header of that name (case ignored), NULL without one."""
+    line = rf"(?i)(?:\A|\n){name}:[ \t]*+([^\n]*+(?:\n[ \t][^\n]*+)*+)"
+    return F.when(headers.rlike(line), F.regexp_extract(headers, line, 1))
+
+
+def split_message(text: Column) -> Column:
+    """Struct ``headers, body``: the body begins after the first empty line, or at the
+    first line that can't be a header."""
+    def split(headers: Column) -> Column:
+        rest = F.substring(text, F.length(headers) + 1, F.length(text))
+        return F.struct(headers.alias("headers"), F.regexp_replace(rest, r"\A\n", "").alias("body"))
 
-def _header(msg, name):
-    value = msg.get(name)
-    return None if value is None else str(value)
+    return F.transform(F.array(F.regexp_extract(text, HEADERS, 0)), split)[0]
 
 
-def parse_message(text: str | None) -> tuple:
-    """``(Date, From, To, raw_body, reason)`` of one decoded message."""
-    msg = Parser().parsestr(text or "")
-    date, sender, to = _header(msg, "Date"), _header(msg, "From"), _header(msg, "To")
-    payload = msg.get_payload()
-    if isinstance(payload, list):
-        if not payload:
-            return date, sender, to, "", None
-        first = payload[0].get_payload()
-        if isinstance(first, list):
-            return date, sender, to, None, NESTED_MULTIPART
-        payload = first
-    return date, sender, to, payload if isinstance(payload, str) else "", None
+def boundary_of(headers: Column) -> Column:
+    """Boundary of a multipart message, NULL for any other."""
+    kind = header_value(headers, "content-type")
+    found = F.concat(F.regexp_extract(kind, BOUNDARY, 1), F.regexp_extract(kind, BOUNDARY, 2))
+    return F.when(kind.rlike(MULTIPART) & kind.rlike(BOUNDARY), found)
 
 
-@pandas_udf(PARSED_SCHEMA)
-def _parse(content: pd.Series) -> pd.DataFrame:
-    rows = [parse_message(decode_text(raw)) for raw in content]
-    return pd.DataFrame(rows, columns=["Date", "From", "To", "raw_body", "reason"])
+def first_part(body: Column, boundary: Column) -> Column:
+    """Text between the first two delimiter lines, NULL without a delimiter."""
+    line = F.concat(F.lit(r"--\Q"), boundary, F.lit(r"\E(?:--)?[ \t]*+"))
+    pattern = F.concat(F.lit(r"(?s)(?:\A|\n)"), line, F.lit(r"(?:\n(?:(?=--)|(.*?))(?:(?:\A|(?<=\n)|\n)"), line,
+                       F.lit(r"(?=\n|\z)|\z)|\z)"))
+    return F.when(F.call_function("rlike", body, pattern), F.call_function("regexp_extract", body, pattern, F.lit(1)))
 
 
 def parse_emails(mail_files: DataFrame, content_col: str = "content") -> DataFrame:
     """``path, mailbox, Date, From, To, raw_body, reason`` for every mail file.
 
-    ``reason`` is NULL for files that become an email row.  Only the path and
-    the bytes enter the Python worker.
+    ``reason`` is NULL for files that become an email row.  Bytes are decoded in
+    Arrow batches; headers and parts are found by Spark expressions.
     """
-    spark = mail_files.sparkSession
-    ship_package(spark)
-    files = mail_files.select("path", content_col)
-    cores = spark.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        # A small input read as a few large splits would confine the Python
-        # parse to a few tasks; spreading it costs a shuffle of little data.
-        # Large inputs already arrive in many splits and are parsed in place.
-        files = files.repartition(cores)
-    parsed = files.select("path", _parse(F.col(content_col)).alias("m"))
-    return parsed.select(
+    text = F.coalesce(decoded_text(content_col), F.lit(""))
+    messages = mail_files.select("path", text.alias("text")).select("path", split_message(F.col("text")).alias("m"))
+    parts = messages.select("path", "m.*", boundary_of(F.col("m.headers")).alias("boundary")).select(
+        "path", "headers", "body", F.when(F.col("boundary").isNotNull(), split_message(
+            first_part(F.col("body"), F.col("boundary")))).alias("part"))
+    nested = boundary_of(F.col("part.headers")).isNotNull()
+    return parts.select(
         "path",
         F.split("path", "/").getItem(1).alias("mailbox"),
-        "m.Date", "m.From", "m.To", "m.raw_body", "m.reason",
+        *[header_value(F.col("headers"), name).alias(name) for name in ("Date", "From", "To")],
+        F.when(~nested, F.coalesce("part.body", "body")).alias("raw_body"),
+        F.when(nested, F.lit(NESTED_MULTIPART)).alias("reason"),
     )
 
 

@@ -33,18 +33,22 @@ RECORD_COLUMNS = [
 # object (location) becomes its JSON text.
 RECORD_SCHEMA = ArrayType(StructType([StructField(c, StringType()) for c in RECORD_COLUMNS]))
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
+def distinct_pages(pages: DataFrame, stops: DataFrame | None = None) -> DataFrame:
     """One status-200 response per ``(crawl_id, request_offset)``, with its record count.
 
-    Columns: ``crawl_id, request_offset, n_records, body``.  The choice (the
-    earliest such request) is made on narrow columns and applied with a semi
-    join, so bodies are read once and never grouped.
+    Columns: ``crawl_id, request_offset, n_records, body``.  With ``stops``, pages at
+    or beyond their crawl's stop are left out.  The choice (the earliest such
+    request) is made on narrow columns; bodies meet a single join, on the
+    request's own id.
     """
     ok = pages.where(F.col("status") == 200)
     chosen = ok.groupBy("crawl_id", "request_offset").agg(F.min("request_id").alias("request_id"))
+    if stops is not None:
+        chosen = chosen.join(stops, "crawl_id", "left").where(
+            F.col("stop_offset").isNull() | (F.col("request_offset") < F.col("stop_offset")))
     kept = ok.join(chosen.select("request_id"), "request_id", "left_semi")
     return kept.select("crawl_id", "request_offset", F.json_array_length("body").alias("n_records"), "body")
 
@@ -55,27 +59,9 @@ def crawl_stops(pages: DataFrame) -> DataFrame:
     return empty.groupBy("crawl_id").agg(F.min("request_offset").alias("stop_offset"))
 
 
-# Copies of each crawl's stop when pages meet it (see before_stops).
-STOP_SALTS = 16
-
-
-def before_stops(chosen: DataFrame, stops: DataFrame) -> DataFrame:
-    """Pages whose offset is below their crawl's stop (all pages of a crawl without one).
-
-    The join is salted: each page takes one of ``STOP_SALTS`` salts by offset
-    hash and each crawl's stop row is copied once per salt, so a crawl holding
-    most of the pages (and their bodies) is joined by many tasks.
-    """
-    salted = chosen.withColumn("_salt", F.pmod(F.xxhash64("request_offset"), F.lit(STOP_SALTS)))
-    copies = stops.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STOP_SALTS - 1))))
-    return salted.join(copies, ["crawl_id", "_salt"], "left").where(
-        F.col("stop_offset").isNull() | (F.col("request_offset") < F.col("stop_offset"))
-    ).drop("stop_offset", "_salt")
-
-
 def replay_pages(pages: DataFrame) -> DataFrame:
     """The pages that count: distinct 200 responses before each crawl's first empty page."""
-    return before_stops(distinct_pages(pages), crawl_stops(pages))
+    return distinct_pages(pages, crawl_stops(pages))
 
 
 def records_to_table(pages: DataFrame, json_col: str = "body", schema=RECORD_SCHEMA,

@@ -50,11 +50,9 @@ def layout_schema(df: DataFrame, partition_col: str) -> StructType:
     return StructType([*fields, StructField(partition_col, StringType())])
 
 
-def read_time_range(spark: SparkSession, path: str, schema: StructType, ts_col: str,
-                    start: dt.datetime, end: dt.datetime, grain: str = "month",
-                    period_col: str = "period") -> DataFrame:
+def in_time_range(df: DataFrame, ts_col: str, start: dt.datetime, end: dt.datetime, grain: str = "month",
+                  period_col: str = "period") -> DataFrame:
     """Rows with ``start <= ts < end``; only the periods the range overlaps are listed."""
-    df = spark.read.schema(schema).parquet(path)
     if end <= start:
         return df.where(F.lit(False))
     fmt = PERIOD_PY[grain]
@@ -93,10 +91,9 @@ def _coordinate_literal(value) -> F.Column:
     return F.lit(d)
 
 
-def read_box(spark: SparkSession, path: str, lat_min, lat_max, lon_min, lon_max,
-             lat: str = "latitude", lon: str = "longitude", cell_deg: str = "0.01") -> DataFrame:
+def in_box(df: DataFrame, lat_min, lat_max, lon_min, lon_max,
+           lat: str = "latitude", lon: str = "longitude", cell_deg: str = "0.01") -> DataFrame:
     """Rows inside an inclusive latitude/longitude box from a cell-clustered layout."""
-    df = spark.read.parquet(path)
     step = Decimal(str(cell_deg))
     cells = []
     if Decimal(str(lat_min)) <= Decimal(str(lat_max)) and Decimal(str(lon_min)) <= Decimal(str(lon_max)):

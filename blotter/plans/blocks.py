@@ -17,7 +17,7 @@ from blotter.functions import text as ft
 from blotter.functions.tokens import whitespace_chunks
 from blotter.operators import cleaning, email, feed, profile, ranking, timeseries
 from blotter.plans.feed import feed_pages
-from blotter.plans.incidents import _db, curated_incident_load, curated_rows, snapshot
+from blotter.plans.incidents import _db, curated_rows, current_curated, snapshot
 from blotter.plans.mail import parsed_emails
 from blotter.session import workspace
 from blotter.sources.catalog import query_table
@@ -29,8 +29,8 @@ THEFT = "THEFT"
 
 # -- sources and sinks ------------------------------------------------------------
 
-def paged_json_source(spark: SparkSession, tables_dir: str, max_rows: int | None = 100_000) -> DataFrame:
-    """Records of every recorded crawl, replayed with the paging rules (max_rows by seq)."""
+def paged_json_source(spark: SparkSession, tables_dir: str, max_rows: int | None = None) -> DataFrame:
+    """Records of every recorded crawl, replayed with the paging rules (``max_rows`` limits ``seq``)."""
     return feed.feed_records(feed_pages(spark, tables_dir), max_rows)
 
 
@@ -67,7 +67,7 @@ GROUP BY crime_date, district
 
 def table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SQL text with a CTE run on the stored curated table: thefts per day and district."""
-    curated_incident_load(spark, tables_dir)
+    current_curated(spark, tables_dir)
     return query_table(spark, _DAILY_SQL.format(table=f"{_db(spark, tables_dir)}.curated_incidents"))
 
 
@@ -185,8 +185,8 @@ def rolling_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.rolling_average(daily_counts(spark, tables_dir), "daily_count", ["district"], "crime_date")
 
 
-def first_n(spark: SparkSession, tables_dir: str, n: int = 100_000) -> DataFrame:
-    """The ``n`` snapshot rows with the lowest ids (the sample the feed export takes)."""
+def first_n(spark: SparkSession, tables_dir: str, n: int) -> DataFrame:
+    """The ``n`` snapshot rows with the lowest ids."""
     return ranking.first_n(snapshot(spark, tables_dir), [F.col("id"), F.col("feed_offset")], n)
 
 

@@ -50,21 +50,3 @@ SELECT CAST(occurrence_date AS DATE) AS crime_date, district, count(*) AS n_thef
 FROM ({_THEFT_SQL})
 GROUP BY ALL
 """
-
-TRAILING_DAYS_FILTER_SQL = f"""
-WITH daily AS ({DAILY_COUNTS_SQL}),
-anchor AS (SELECT max(crime_date) AS a FROM daily)
-SELECT 'THEFT' AS category, crime_date, district, daily_count, a AS anchor
-FROM daily, anchor
-WHERE crime_date >= a - 36
-"""
-
-ZERO_FILL_LEFT_JOIN_SQL = f"""
-WITH recent AS ({TRAILING_DAYS_FILTER_SQL}),
-dates AS (SELECT DISTINCT crime_date, anchor FROM recent),
-districts AS (SELECT DISTINCT district FROM recent)
-SELECT 'THEFT' AS category, dates.anchor, dates.crime_date, districts.district,
-       CAST(coalesce(recent.daily_count, 0) AS BIGINT) AS daily_count
-FROM dates CROSS JOIN districts
-LEFT JOIN recent ON recent.crime_date = dates.crime_date AND recent.district = districts.district
-"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators import cleaning, feed
 from blotter.operators.cleaning import CURATED_MAX_LENGTHS
 from blotter.plans.incidents import _db, snapshot
-from blotter.session import workspace
+from blotter.session import fresh_folder, workspace
 from blotter.sources.catalog import reload_table
 from blotter.sources.csv import write_csv
 from blotter.sources.tables import read_table
@@ -19,16 +19,18 @@ def feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FEED_PAGES)
 
 
-def feed_snapshot_csv(spark: SparkSession, tables_dir: str, max_rows: int | None = 100_000) -> DataFrame:
+def feed_snapshot_csv(spark: SparkSession, tables_dir: str, max_rows: int | None = 100_000,
+                      output: str | None = None) -> DataFrame:
     """Replay every recorded crawl into flat records and write one CSV folder per crawl.
 
     Records are stored once as Parquet (split by crawl); the CSV folders and
-    the returned rows read that copy.  A crawl without records writes nothing.
+    the returned rows read that copy.  ``output`` names a new folder for both.  A crawl without records writes nothing.
     """
-    base = f"{workspace(spark, tables_dir)}/feed"
+    base = output or fresh_folder(workspace(spark, tables_dir), "feed")
     records = feed.feed_records(feed_pages(spark, tables_dir), max_rows)
-    records.write.mode("overwrite").partitionBy("crawl_id").parquet(f"{base}/records")
-    stored = spark.read.parquet(f"{base}/records").select("crawl_id", "seq", *feed.RECORD_COLUMNS)
+    records.write.partitionBy("crawl_id").parquet(f"{base}/records")
+    stored = spark.read.schema(records.schema).parquet(f"{base}/records").select(
+        "crawl_id", "seq", *feed.RECORD_COLUMNS)
     write_csv(stored, f"{base}/snapshot_csv", partition_by=["crawl_id"])
     return stored
 

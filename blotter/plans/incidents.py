@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +18,12 @@ from pyspark.sql import functions as F
 from blotter.operators import cleaning, layout, profile, ranking, timeseries
 from blotter.session import database_name, workspace
 from blotter.sources.catalog import ensure_database, reload_table, replace_table
-from blotter.sources.tables import read_table
+from blotter.sources.tables import is_complete, read_table, version_of
 
 log = logging.getLogger(__name__)
 
 SNAPSHOT = "incident_snapshot"
 
-# Copies of each block's donor means in the coordinate backfill (see there).
-BACKFILL_SALTS = 16
-
-# The area the incident data should cover (the city's bounding box).
-CITY_BOX = {"lat_min": 41.64, "lat_max": 42.03, "lon_min": -87.94, "lon_max": -87.52}
-
 
 def snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SNAPSHOT)
@@ -72,14 +67,27 @@ def raw_duplicates(spark: SparkSession, tables_dir: str) -> int:
 
 def curated_incident_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate and reload the keyed curated incident table; return it as stored."""
-    db = _db(spark, tables_dir)
-    return reload_table(
+    table = f"{_db(spark, tables_dir)}.curated_incidents"
+    stored = reload_table(
         curated_rows(spark, tables_dir),
-        f"{db}.curated_incidents",
+        table,
         f"{workspace(spark, tables_dir)}/curated_incidents",
         key="id",
         max_lengths=cleaning.CURATED_MAX_LENGTHS,
     )
+    version = version_of(snapshot(spark, tables_dir))
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('snapshot' = '{version}')")
+    return stored
+
+
+def current_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored curated table, loaded first if it is missing or the snapshot has changed."""
+    table = f"{_db(spark, tables_dir)}.curated_incidents"
+    if spark.catalog.tableExists(table):
+        of = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}.get("snapshot")
+        if of == version_of(snapshot(spark, tables_dir)):
+            return spark.table(table)
+    return curated_incident_load(spark, tables_dir)
 
 
 def curated_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,8 +99,7 @@ def curated_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def theft_rolling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship report, computed from the stored curated table."""
-    stored = curated_incident_load(spark, tables_dir)
-    return timeseries.rolling_report(stored)
+    return timeseries.rolling_report(current_curated(spark, tables_dir))
 
 
 def rolling_report_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,16 +188,9 @@ def original_vs_treated_shares(spark: SparkSession, tables_dir: str) -> DataFram
     return profile.district_shares(snapshot(spark, tables_dir), curated_rows(spark, tables_dir))
 
 
-def outside_area_points(spark: SparkSession, tables_dir: str, lat_min=None, lat_max=None,
-                        lon_min=None, lon_max=None) -> DataFrame:
-    """Curated incidents whose point lies outside the expected area.
-
-    The library operator needs explicit bounds; this job uses the city's box.
-    """
-    box = dict(CITY_BOX)
-    box.update({k: v for k, v in dict(lat_min=lat_min, lat_max=lat_max, lon_min=lon_min,
-                                       lon_max=lon_max).items() if v is not None})
-    return points_outside(curated_rows(spark, tables_dir), **box)
+def outside_area_points(spark: SparkSession, tables_dir: str, lat_min, lat_max, lon_min, lon_max) -> DataFrame:
+    """Curated incidents whose point lies outside the inclusive box that the data should cover."""
+    return points_outside(curated_rows(spark, tables_dir), lat_min, lat_max, lon_min, lon_max)
 
 
 def points_outside(df: DataFrame, lat_min, lat_max, lon_min, lon_max) -> DataFrame:
@@ -219,14 +219,13 @@ def block_coordinate_backfill(spark: SparkSession, tables_dir: str) -> DataFrame
     targets = per_id.where(F.col("any_ok") == 0).select("id", F.col("first.block").alias("block"))
     donors = cleaning.curated_incidents(snap, extra=("block",)).groupBy("block").agg(
         F.count(F.lit(1)).alias("n_donors"),
-        F.avg("latitude").cast("double").alias("latitude"),
-        F.avg("longitude").cast("double").alias("longitude"),
+        *[(F.sum(c).cast("double") / F.count(c)).alias(c) for c in ("latitude", "longitude")],
     )
-    # Salting: each target takes one of BACKFILL_SALTS salts by id hash and the
-    # per-block means are copied once per salt, so a block holding a large
-    # share of the targets is joined by many tasks.
-    salted_targets = targets.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(BACKFILL_SALTS)))
-    salted_donors = donors.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(BACKFILL_SALTS - 1))))
+    # Each target takes a salt by id hash and the per-block means are copied once per
+    # salt, so a block with a large share of the targets is joined by all tasks.
+    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salted_targets = targets.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(salts)))
+    salted_donors = donors.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     out = salted_targets.join(salted_donors, ["block", "_salt"], "left")
     return out.select(
         "id", "block",
@@ -278,12 +277,20 @@ def district_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- layouts -------------------------------------------------------------------
 
+def _layout(spark: SparkSession, tables_dir: str, name: str, write: Callable[[DataFrame, str], None]) -> str:
+    """Folder of a layout of the curated incidents, written once for each state of the snapshot."""
+    path = f"{workspace(spark, tables_dir)}/{name}/{version_of(snapshot(spark, tables_dir))}"
+    if not is_complete(spark, path):
+        write(curated_rows(spark, tables_dir), path)
+    return path
+
+
 def incidents_by_month_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store curated incidents split by occurrence month; return the stored rows."""
-    rows = curated_rows(spark, tables_dir)
-    path = f"{workspace(spark, tables_dir)}/incidents_by_month"
-    layout.write_time_clustered(rows, path, "occurrence_date")
-    return spark.read.schema(layout.layout_schema(layout.with_period(rows, "occurrence_date"), "period")).parquet(path)
+    path = _layout(spark, tables_dir, "incidents_by_month",
+                   lambda rows, to: layout.write_time_clustered(rows, to, "occurrence_date"))
+    rows = layout.with_period(curated_rows(spark, tables_dir), "occurrence_date")
+    return spark.read.schema(layout.layout_schema(rows, "period")).parquet(path)
 
 
 def incidents_in_period(spark: SparkSession, tables_dir: str,
@@ -293,25 +300,21 @@ def incidents_in_period(spark: SparkSession, tables_dir: str,
     The default range is the last quarter of 2024.
     """
     stored = incidents_by_month_layout(spark, tables_dir)
-    start = start or dt.datetime(2024, 10, 1)
-    end = end or dt.datetime(2025, 1, 1)
-    path = f"{workspace(spark, tables_dir)}/incidents_by_month"
-    return layout.read_time_range(spark, path, stored.schema, "occurrence_date", start, end)
+    return layout.in_time_range(stored, "occurrence_date", start or dt.datetime(2024, 10, 1),
+                                end or dt.datetime(2025, 1, 1))
 
 
 def incidents_geo_cells(spark: SparkSession, tables_dir: str, cell_deg: str = "0.01") -> DataFrame:
     """Store curated incidents clustered by grid cell; return the stored rows."""
-    path = f"{workspace(spark, tables_dir)}/incidents_geo_cells"
-    layout.write_geo_clustered(curated_rows(spark, tables_dir), path, cell_deg=cell_deg)
-    return spark.read.parquet(path)
+    return spark.read.parquet(_layout(spark, tables_dir, f"incidents_geo_cells-{cell_deg}",
+                                      lambda rows, to: layout.write_geo_clustered(rows, to, cell_deg=cell_deg)))
 
 
 def incidents_in_box(spark: SparkSession, tables_dir: str, lat_min=41.85, lat_max=41.95,
                      lon_min=-87.70, lon_max=-87.60, cell_deg: str = "0.01") -> DataFrame:
     """Curated incidents inside an inclusive box, read from the cell layout."""
-    incidents_geo_cells(spark, tables_dir, cell_deg)
-    path = f"{workspace(spark, tables_dir)}/incidents_geo_cells"
-    return layout.read_box(spark, path, lat_min, lat_max, lon_min, lon_max, cell_deg=cell_deg)
+    return layout.in_box(incidents_geo_cells(spark, tables_dir, cell_deg),
+                         lat_min, lat_max, lon_min, lon_max, cell_deg=cell_deg)
 
 
 def grid_cell_counts(spark: SparkSession, tables_dir: str, cell_deg: str = "0.01") -> DataFrame:

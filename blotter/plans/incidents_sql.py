@@ -69,89 +69,6 @@ WHERE coord_status <> 'ok' OR feed_offset <> kept_offset
 """
 
 
-def _rolling_report_sql(spine: str = "observed", null_safe: bool = False) -> str:
-    if spine == "observed":
-        dates = "SELECT DISTINCT crime_date FROM daily"
-    else:
-        dates = "SELECT a - CAST(i AS INTEGER) AS crime_date FROM anchor, range(0, 37) t(i)"
-    match = "g.district IS NOT DISTINCT FROM d.district" if null_safe else "g.district = d.district"
-    return f"""
-WITH curated AS ({CURATED_INCIDENTS_SQL}),
-theft AS (SELECT * FROM curated WHERE lower(primary_type) = 'theft'),
-anchor AS (SELECT max(CAST(occurrence_date AS DATE)) AS a FROM theft),
-daily AS (
-    SELECT CAST(occurrence_date AS DATE) AS crime_date, district, count(id) AS daily_count
-    FROM theft, anchor
-    WHERE CAST(occurrence_date AS DATE) >= a - 36
-    GROUP BY ALL
-),
-dates AS ({dates}),
-districts AS (SELECT DISTINCT district FROM daily),
-grid AS (SELECT crime_date, district FROM dates CROSS JOIN districts),
-filled AS (
-    SELECT g.crime_date, g.district, coalesce(d.daily_count, 0) AS daily_count
-    FROM grid g LEFT JOIN daily d ON g.crime_date = d.crime_date AND {match}
-),
-rolled AS (
-    SELECT *, round(avg(CAST(daily_count AS DECIMAL(20, 0))) OVER (
-        PARTITION BY district ORDER BY crime_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW), 2) AS r
-    FROM filled
-)
-SELECT crime_date, district, CAST(daily_count AS BIGINT) AS daily_count, CAST(r AS DOUBLE) AS rolling_avg_7d
-FROM rolled, anchor
-WHERE crime_date > a - 30
-ORDER BY district ASC NULLS FIRST, crime_date DESC
-"""
-
-
-THEFT_ROLLING_REPORT_SQL = _rolling_report_sql()
-ROLLING_REPORT_CALENDAR_SQL = _rolling_report_sql(spine="calendar")
-ROLLING_REPORT_NULL_SAFE_SQL = _rolling_report_sql(null_safe=True)
-
-TOP_K_DISTRICTS_SQL = f"""
-WITH report AS ({THEFT_ROLLING_REPORT_SQL}),
-totals AS (
-    SELECT district, CAST(sum(daily_count) AS BIGINT) AS total FROM report
-    WHERE district IS NOT NULL GROUP BY district
-)
-SELECT district, total, CAST(row_number() OVER (ORDER BY total DESC, district) AS INTEGER) AS rank
-FROM totals ORDER BY total DESC, district LIMIT 5
-"""
-
-TOP_DISTRICT_SERIES_SQL = f"""
-WITH report AS ({THEFT_ROLLING_REPORT_SQL}),
-top AS ({TOP_K_DISTRICTS_SQL})
-SELECT * FROM report WHERE district IN (SELECT district FROM top)
-ORDER BY district ASC NULLS FIRST, crime_date DESC
-"""
-
-ROLLING_REPORT_BY_CATEGORY_SQL = f"""
-WITH curated AS ({CURATED_INCIDENTS_SQL}),
-rows AS (SELECT upper(primary_type) AS category, CAST(occurrence_date AS DATE) AS day, district, id FROM curated),
-anchor AS (SELECT category, max(day) AS a FROM rows GROUP BY category),
-daily AS (
-    SELECT r.category, a, day AS crime_date, district, count(id) AS daily_count
-    FROM rows r JOIN anchor USING (category)
-    WHERE day >= a - 36
-    GROUP BY ALL
-),
-dates AS (SELECT DISTINCT category, a, crime_date FROM daily),
-districts AS (SELECT DISTINCT category, district FROM daily),
-grid AS (SELECT d.category, d.a, d.crime_date, k.district FROM dates d JOIN districts k USING (category)),
-filled AS (
-    SELECT g.category, g.a, g.crime_date, g.district, coalesce(d.daily_count, 0) AS daily_count
-    FROM grid g LEFT JOIN daily d
-      ON g.category = d.category AND g.crime_date = d.crime_date AND g.district = d.district
-),
-rolled AS (
-    SELECT *, round(avg(CAST(daily_count AS DECIMAL(20, 0))) OVER (
-        PARTITION BY category, district ORDER BY crime_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW), 2) AS r
-    FROM filled
-)
-SELECT category, crime_date, district, CAST(daily_count AS BIGINT) AS daily_count, CAST(r AS DOUBLE) AS rolling_avg_7d
-FROM rolled WHERE crime_date > a - 30
-"""
-
 DAILY_CATEGORY_COUNTS_SQL = f"""
 SELECT CAST(occurrence_date AS DATE) AS crime_date, upper(primary_type) AS category, district,
        CAST(count(*) AS BIGINT) AS n_incidents

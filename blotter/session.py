@@ -37,19 +37,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _digest(tables_dir: str) -> str:
+    """A name for an input folder; a local one is the same from any working directory."""
+    address = tables_dir.rstrip("/") if ":" in tables_dir else os.path.abspath(tables_dir)
+    return hashlib.sha1(address.encode()).hexdigest()[:12]
+
+
 def workspace(spark: SparkSession, tables_dir: str) -> str:
     """Folder for the stored outputs derived from one input folder.
 
     Outputs of different inputs never collide: the folder name carries a digest
     of the input path.
     """
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    digest = _digest(tables_dir)
     return f"{checkpoint_root(spark)}/blotter/{digest}"
 
 
 def database_name(tables_dir: str, prefix: str = "blotter") -> str:
     """Catalog database that holds the stored tables of one input folder."""
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    digest = _digest(tables_dir)
     return f"{prefix}_{digest}"
 
 

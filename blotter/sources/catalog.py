@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.session import fresh_folder
+
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """``CREATE DATABASE IF NOT EXISTS`` (optionally at a location)."""
@@ -68,19 +70,19 @@ def reload_table(
 ) -> DataFrame:
     """Validate, create the keyed table if absent, empty it and load the rows.
 
-    The rows are materialised once with ``checkpoint()`` (in the session's
-    checkpoint folder), validated, and only then written, so a failed check
-    leaves the stored table untouched.  Reruns with the same input give the
-    same table.
+    The rows are written once, to a new folder under ``path``; the table moves there
+    only if they pass the checks, so a failed load leaves it as it was, and a
+    result read before keeps its own files.
     """
     spark = df.sparkSession
-    staged = df.checkpoint(eager=True)
-    validate_rows(staged, key, max_lengths or {})
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(staged)}) USING parquet LOCATION '{path}'")
-    columns = [f.name for f in spark.table(table).schema.fields]
-    staged.select(*columns).write.insertInto(table, overwrite=True)
+    folder = fresh_folder(path, "rows")
+    df.write.parquet(folder)
+    stored = spark.read.schema(df.schema).parquet(folder)
+    validate_rows(stored, key, max_lengths or {})
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(stored)}) USING parquet LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
     spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return stored
 
 
 def query_table(spark: SparkSession, sql: str) -> DataFrame:

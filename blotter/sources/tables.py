@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -14,6 +15,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a table whose writer finished.
+
+    Spark marks that with an empty file; a write that was interrupted has none.
+    """
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def version_of(table: DataFrame) -> str:
+    """A digest of the files under ``table``: it changes when they do.  No column is read."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("*")).alias("h")).first()
+    return f"{state.n}-{(state.h or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
 def union_batches(frames: list[DataFrame]) -> DataFrame:
     """Concatenate batches, keeping duplicates and aligning columns by name.
 

@@ -24,7 +24,6 @@ order keys), so replaying a batch gives the same table.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,20 +32,12 @@ from blotter.operators import feed
 from blotter.operators.cleaning import CURATED_COLUMNS, CURATED_MAX_LENGTHS
 from blotter.session import checkpoint_root
 from blotter.sources.catalog import validate_rows
+from blotter.sources.tables import is_complete
 
 ORDER_KEYS = ["from_feed", "crawl_id", "seq"]
 TABLE_COLUMNS = [*CURATED_COLUMNS, "updated_on"]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def id_bucket(id_col: str = "id", width: int = 100_000):
     """Bucket of an id range: ``floor(id / width)``."""
     return F.floor(F.col(id_col) / F.lit(width)).cast("bigint")
@@ -61,7 +52,7 @@ class FeedUpsertStream:
         self.state_dir = state_dir.rstrip("/")
         self.on_batch = on_batch
         layout = f"{self.state_dir}/layout"
-        if path_exists(spark, layout):
+        if is_complete(spark, layout):
             bucket_width = spark.read.parquet(layout).first()["bucket_width"]
         self.bucket_width = int(bucket_width)
 
@@ -71,7 +62,7 @@ class FeedUpsertStream:
 
     def initialize(self, versions: DataFrame) -> None:
         """Store the starting table (once; a restart keeps the table it finds)."""
-        if path_exists(self.spark, self.table_path):
+        if is_complete(self.spark, self.table_path):
             return
         self.spark.createDataFrame([(self.bucket_width,)], "bucket_width bigint") \
             .write.mode("overwrite").parquet(f"{self.state_dir}/layout")
@@ -93,21 +84,17 @@ class FeedUpsertStream:
         """The current table with the curated columns plus ``updated_on``."""
         return self.spark.read.parquet(self.table_path).select(*TABLE_COLUMNS)
 
-    def _stops(self) -> DataFrame | None:
-        path = f"{self.state_dir}/stops"
-        if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path).groupBy("crawl_id").agg(F.min("stop_offset").alias("stop_offset"))
+    def _stops(self) -> DataFrame:
+        """The first empty page offset of each crawl, over all batches so far."""
+        stops = self.spark.read.parquet(f"{self.state_dir}/stops")
+        return stops.groupBy("crawl_id").agg(F.min("stop_offset").alias("stop_offset"))
 
     def process_batch(self, pages: DataFrame, batch_id: int) -> None:
         spark = self.spark
         staged_path = f"{self.state_dir}/staged/batch_id={batch_id}"
-        if not path_exists(spark, staged_path):
+        if not is_complete(spark, staged_path):
             feed.crawl_stops(pages).write.mode("overwrite").parquet(f"{self.state_dir}/stops/batch_id={batch_id}")
-            chosen = feed.distinct_pages(pages)
-            stops = self._stops()
-            if stops is not None:
-                chosen = feed.before_stops(chosen, stops)
+            chosen = feed.distinct_pages(pages, self._stops())
             versions = feed.feed_versions(feed.records_to_table(chosen)).withColumn("bucket", self._bucket())
             # Materialise the batch's versions once: they feed both the bucket
             # list and the merge.

@@ -6,7 +6,6 @@ import glob
 import os
 
 from blotter.plans import feed, mail
-from blotter.session import workspace
 from blotter.sources.csv import read_csv
 from tests.conftest import tables_dir
 
@@ -19,24 +18,24 @@ def headers(folder: str) -> set[str]:
     return firsts
 
 
-def test_mail_exports_have_headers_and_all_rows(spark):
+def test_mail_exports_have_headers_and_all_rows(spark, tmp_path):
     folder = tables_dir("sf0.01")
-    base = f"{workspace(spark, folder)}/mail"
-    rows = mail.email_table(spark, folder).count()
-    assert headers(f"{base}/emails_csv") == {"Date,From,To,Body"}
-    assert read_csv(spark, f"{base}/emails_csv").count() == rows
-    cleaned = mail.clean_email_table(spark, folder).count()
-    assert headers(f"{base}/clean_emails_csv") == {"Date,From,To,Cleaned_Body"}
-    assert read_csv(spark, f"{base}/clean_emails_csv").count() == cleaned
-    chunks = mail.email_chunks(spark, folder).count()
-    assert read_csv(spark, f"{base}/chunks_csv").count() == chunks
-
-
-def test_feed_snapshot_writes_one_folder_per_crawl(spark):
+    base = str(tmp_path)
+    rows = mail.email_table(spark, folder, output=f"{base}/a").count()
+    assert headers(f"{base}/a/emails_csv") == {"Date,From,To,Body"}
+    assert read_csv(spark, f"{base}/a/emails_csv").count() == rows
+    cleaned = mail.clean_email_table(spark, folder, output=f"{base}/b").count()
+    assert headers(f"{base}/b/clean_emails_csv") == {"Date,From,To,Cleaned_Body"}
+    assert read_csv(spark, f"{base}/b/clean_emails_csv").count() == cleaned
+    chunks = mail.email_chunks(spark, folder, output=f"{base}/c").count()
+    assert read_csv(spark, f"{base}/c/chunks_csv").count() == chunks
+
+
+def test_feed_snapshot_writes_one_folder_per_crawl(spark, tmp_path):
     folder = tables_dir("sf0.01")
-    rows = feed.feed_snapshot_csv(spark, folder)
+    rows = feed.feed_snapshot_csv(spark, folder, output=str(tmp_path))
     per_crawl = {r["crawl_id"]: r["count"] for r in rows.groupBy("crawl_id").count().collect()}
-    base = f"{workspace(spark, folder)}/feed/snapshot_csv"
+    base = f"{tmp_path}/snapshot_csv"
     crawls = sorted(os.path.basename(p) for p in glob.glob(f"{base}/crawl_id=*"))
     assert crawls == sorted(f"crawl_id={c}" for c in per_crawl)
     for crawl, n in per_crawl.items():

@@ -14,12 +14,6 @@ from tests.conftest import assert_same_rows, duck, tables_dir
 CASES = [
     ("curated_incident_load", incidents.curated_incident_load, sql.CURATED_INCIDENT_LOAD_SQL),
     ("curated_rejects", incidents.curated_rejects, sql.CURATED_REJECTS_SQL),
-    ("theft_rolling_report", incidents.theft_rolling_report, sql.THEFT_ROLLING_REPORT_SQL),
-    ("rolling_report_calendar", incidents.rolling_report_calendar, sql.ROLLING_REPORT_CALENDAR_SQL),
-    ("rolling_report_null_safe", incidents.rolling_report_null_safe, sql.ROLLING_REPORT_NULL_SAFE_SQL),
-    ("rolling_report_by_category", incidents.rolling_report_by_category, sql.ROLLING_REPORT_BY_CATEGORY_SQL),
-    ("top_k_districts", incidents.top_k_districts, sql.TOP_K_DISTRICTS_SQL),
-    ("top_district_series", incidents.top_district_series, sql.TOP_DISTRICT_SERIES_SQL),
     ("daily_category_counts", incidents.daily_category_counts, sql.DAILY_CATEGORY_COUNTS_SQL),
     ("latest_date_by_category", incidents.latest_date_by_category, sql.LATEST_DATE_BY_CATEGORY_SQL),
     ("incident_duplicate_count", incidents.incident_duplicate_count, sql.INCIDENT_DUPLICATE_COUNT_SQL),
@@ -29,7 +23,8 @@ CASES = [
      sql.MISSING_COORDINATES_BY_DISTRICT_SQL),
     ("original_vs_treated_shares", incidents.original_vs_treated_shares, sql.ORIGINAL_VS_TREATED_SHARES_SQL),
     ("grid_cell_counts", incidents.grid_cell_counts, sql.GRID_CELL_COUNTS_SQL),
-    ("outside_area_points", incidents.outside_area_points, sql.OUTSIDE_AREA_POINTS_SQL),
+    ("outside_area_points",
+     lambda s, d: incidents.outside_area_points(s, d, 41.64, 42.03, -87.94, -87.52), sql.OUTSIDE_AREA_POINTS_SQL),
     ("block_coordinate_backfill", incidents.block_coordinate_backfill, sql.BLOCK_COORDINATE_BACKFILL_SQL),
     ("feed_crawl_audit", feed_jobs.feed_crawl_audit, sql.FEED_CRAWL_AUDIT_SQL),
     ("arrest_share_by_district", incidents.arrest_share_by_district, sql.ARREST_SHARE_BY_DISTRICT_SQL),
@@ -43,14 +38,10 @@ CASES = [
     ("group_totals", blocks.group_totals, bsql.GROUP_TOTALS_SQL),
     ("latest_date", blocks.latest_date, bsql.LATEST_DATE_SQL),
     ("table_query", blocks.table_query, bsql.TABLE_QUERY_SQL),
-    ("trailing_days_filter", blocks.trailing_days_filter, bsql.TRAILING_DAYS_FILTER_SQL),
-    ("zero_fill_left_join", blocks.zero_fill_left_join, bsql.ZERO_FILL_LEFT_JOIN_SQL),
 ]
 
-ORDERED = {"theft_rolling_report", "rolling_report_calendar", "rolling_report_null_safe", "top_district_series"}
-
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, scale, name, job, query):
-    assert_same_rows(job(spark, tables_dir(scale)), duck(scale), query, ordered=name in ORDERED)
+    assert_same_rows(job(spark, tables_dir(scale)), duck(scale), query)
