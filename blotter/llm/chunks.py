@@ -113,10 +113,11 @@ def drop_repeated_passages(documents: DataFrame, reach: int = 24, least: int = 8
     place: each of them is treated alike.
     """
     found = repeated_spans(documents, reach, least).toDF("gone_id", "gone_hash", "gone")
+    spans = "gone".ljust(max(map(len, documents.columns)) + 1, "_")  # longer than any name in the table
     joined = (documents.alias("d")
-              .join(found, F.col("d.doc_id").eqNullSafe(F.col("gone_id"))
-                    & (F.xxhash64("d.text") == F.col("gone_hash")), "left")
-              .select(F.col("gone"), *[F.col(f"d.`{c}`") for c in documents.columns]))
+              .join(found.alias("g"), F.col("d.doc_id").eqNullSafe(F.col("g.gone_id"))
+                    & (F.xxhash64("d.text") == F.col("g.gone_hash")), "left")
+              .select(F.col("g.gone").alias(spans), *[F.col(f"d.`{c}`") for c in documents.columns]))
     at = documents.columns.index("text")
 
     def rewrite(batches):

@@ -40,13 +40,12 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Co
 
 def ngrams(text: Column, mark: str, sizes: Sequence[int] = (3, 4, 5)) -> Column:
     """All character n-grams of the text between ``^`` and ``$``, each led by ``mark``."""
-    def cut(framed: Column) -> Column:
-        return F.concat(*[F.when(F.length(framed) >= n, F.transform(
-            F.sequence(F.lit(1), F.length(framed) - (n - 1)),
-            lambda i, n=n: F.concat(F.lit(mark), F.substring(framed, i, F.lit(n))))).otherwise(
-                F.array().cast("array<string>")) for n in sizes])
+    def of_size(framed: Column, n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.length(framed) - (n - 1))
+        found = F.transform(starts, lambda i: F.concat(F.lit(mark), F.substring(framed, i, F.lit(n))))
+        return F.when(F.length(framed) >= n, found).otherwise(F.array().cast("array<string>"))
 
-    return let(F.concat(F.lit("^"), text, F.lit("$")), cut)
+    return let(F.concat(F.lit("^"), text, F.lit("$")), lambda framed: F.concat(*[of_size(framed, n) for n in sizes]))
 
 
 def _terms(url: Column) -> Column:
