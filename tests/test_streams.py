@@ -82,3 +82,13 @@ def test_mail_stream_resumes_without_repeats(spark, folder):
     assert 0 < n_first < resumed.count()
     assert rows_by(resumed, "path", "chunk_index") == rows_by(mail.email_chunks(spark, folder), "path", "chunk_index")
     assert resumed.count() == resumed.select("path", "chunk_index").distinct().count()
+
+
+def test_interrupted_writes_are_done_again(spark, folder):
+    state = tempfile.mkdtemp(prefix="feed-state-")
+    whole = feed_jobs.merged_incidents(spark, folder)
+    for part in ("table/bucket=0", "staged/batch_id=0"):  # what a stop in the middle of a write leaves
+        whole.limit(1).coalesce(1).write.parquet(f"{state}/{part}")
+        os.remove(f"{state}/{part}/_SUCCESS")
+    streamed = rows_by(streams.feed_stream_upsert(spark, folder, state_dir=state), "id")
+    assert streamed == rows_by(feed_jobs.incident_feed_upsert(spark, folder), "id")
