@@ -12,6 +12,8 @@ instead of being dropped silently.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,24 +62,28 @@ def first_part(body: Column, boundary: Column) -> Column:
     return F.when(F.call_function("rlike", body, pattern), F.call_function("regexp_extract", body, pattern, F.lit(1)))
 
 
-def parse_emails(mail_files: DataFrame, content_col: str = "content") -> DataFrame:
+def parse_emails(mail_files: DataFrame, content_col: str = "content", keep: Sequence[Column] = ()) -> DataFrame:
     """``path, mailbox, Date, From, To, raw_body, reason`` for every mail file.
 
     ``reason`` is NULL for files that become an email row.  Bytes are decoded in
-    Arrow batches; headers and parts are found by Spark expressions.
+    Arrow batches; headers and parts are found by Spark expressions.  ``keep`` names
+    further columns of ``mail_files`` to carry along.
     """
     text = F.coalesce(decoded_text(content_col), F.lit(""))
-    messages = mail_files.select("path", text.alias("text")).select("path", split_message(F.col("text")).alias("m"))
-    parts = messages.select("path", "m.*", boundary_of(F.col("m.headers")).alias("boundary")).select(
-        "path", "headers", "body", F.when(F.col("boundary").isNotNull(), split_message(
+    files = mail_files.select("path", text.alias("text"), *keep)
+    kept = [c for c in files.columns if c not in ("path", "text")]
+    messages = files.select("path", *kept, split_message(F.col("text")).alias("m"))
+    parts = messages.select("path", *kept, "m.*", boundary_of(F.col("m.headers")).alias("boundary")).select(
+        "path", *kept, "headers", "body", F.when(F.col("boundary").isNotNull(), split_message(
             first_part(F.col("body"), F.col("boundary")))).alias("part"))
     nested = boundary_of(F.col("part.headers")).isNotNull()
     return parts.select(
         "path",
-        F.split("path", "/").getItem(1).alias("mailbox"),
+        F.get(F.split("path", "/"), F.lit(1)).alias("mailbox"),
         *[header_value(F.col("headers"), name).alias(name) for name in ("Date", "From", "To")],
         F.when(~nested, F.coalesce("part.body", "body")).alias("raw_body"),
         F.when(nested, F.lit(NESTED_MULTIPART)).alias("reason"),
+        *kept,
     )
 
 

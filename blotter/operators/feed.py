@@ -14,7 +14,7 @@ wide rows that move are the chosen pages themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -223,6 +223,25 @@ def latest_versions(versions: DataFrame, key: str = "id") -> DataFrame:
     return best.select(key, *[f"v.{c}" for c in payload], "v.updated_on")
 
 
+STATE_COLUMNS = ["case_number", "occurrence_date", "primary_type", "district", "latitude", "longitude"]
+
+
+def version_history(versions: DataFrame) -> DataFrame:
+    """Each id's states in time: ``id``, the state columns, ``valid_from`` and ``valid_to`` (null: still valid).
+
+    Of several versions with one ``updated_on`` the last in version order counts, and a version that changes
+    no state column is left out.  Versions meet per id only after that grouped maximum.
+    """
+    one = (versions.groupBy("id", "updated_on")
+           .agg(F.max(F.struct(*VERSION_ORDER[1:], *STATE_COLUMNS)).alias("v"))
+           .select("id", "updated_on", F.struct(*[f"v.{c}" for c in STATE_COLUMNS]).alias("state")))
+    in_time = Window.partitionBy("id").orderBy("updated_on")
+    changes = (one.withColumn("before", F.lag("state").over(in_time))
+               .where(F.col("before").isNull() | ~F.col("state").eqNullSafe(F.col("before"))))
+    return changes.select("id", "state.*", F.col("updated_on").alias("valid_from"),
+                          F.lead("updated_on").over(in_time).alias("valid_to"))
+
+
 def revisions(snapshot: DataFrame, records: DataFrame) -> DataFrame:
     """Per id that the feed revised: version counts, update span, and what changed."""
     feed = records.where(F.coalesce(F.col("id").rlike(INTEGER_TEXT), F.lit(False))).select(

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.operators import cleaning, feed
+from blotter.functions.incident import is_numeric_text, parse_timestamp, strip_ws
+from blotter.operators import cleaning, feed, profile
 from blotter.operators.cleaning import CURATED_MAX_LENGTHS
 from blotter.plans.incidents import _db, snapshot
 from blotter.session import fresh_folder, workspace
-from blotter.sources.catalog import reload_table
-from blotter.sources.csv import write_csv
+from blotter.sources.catalog import reload_table, replace_table
+from blotter.sources.csv import read_csv, write_csv
 from blotter.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 FEED_PAGES = "feed_pages"
+RECRAWLS = "feed_recrawls"
 
 
 def feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,6 +81,70 @@ def incident_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def incident_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every incident's states over all crawls, later ones included.
+
+    The curated table as it stood at time T is the rows with ``valid_from <= T`` and ``valid_to`` null or after T.
+    """
+    curated = cleaning.curated_incidents(snapshot(spark, tables_dir), extra=("updated_on",))
+    later = feed.feed_versions(feed.feed_records(read_table(spark, tables_dir, RECRAWLS)))
+    versions = (feed.snapshot_versions(curated)
+                .unionByName(feed.feed_versions(all_records(spark, tables_dir)))
+                .unionByName(later.withColumn("from_feed", F.lit(2))))
+    return replace_table(feed.version_history(versions), f"{_db(spark, tables_dir)}.incident_history",
+                         fresh_folder(workspace(spark, tables_dir), "incident_history"))
+
+
+def exported_records(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The records of a CSV snapshot as text (missing values null), with ``crawl_id`` and ``seq``."""
+    columns = ", ".join(f"{c} string" for c in feed.RECORD_COLUMNS)
+    return read_csv(spark, csv_path, f"seq bigint, {columns}, crawl_id bigint")
+
+
+def load_incident_csv(spark: SparkSession, csv_path: str, table: str, location: str) -> DataFrame:
+    """Replace ``table`` by the records of a CSV snapshot, typed; returns the stored rows.
+
+    Text that is no integer, date or truth value where one belongs fails the load.  Coordinates
+    that are no finite number become null.  The table's ``n_duplicates`` property says how
+    many rows repeat an id.
+    """
+    def strict(name: str, pattern: str, kind: str):
+        text = F.col(name)
+        return F.when(text.rlike(pattern), text.cast(kind)).when(text.isNotNull(), F.raise_error(
+            F.concat(F.lit(f"{name} can't be read as {kind}: "), text)).cast(kind))
+
+    def number(name: str):
+        value = F.when(is_numeric_text(name), strip_ws(name).try_cast("double"))
+        return F.when(F.abs(value) < float("inf"), value)
+
+    typed = {
+        "id": strict("id", feed.INTEGER_TEXT, "bigint"), "year": strict("year", feed.INTEGER_TEXT, "int"),
+        "date": parse_timestamp("date"), "latitude": number("latitude"), "longitude": number("longitude"),
+        **{c: strict(c, r"^(?i:true|false)\z", "boolean") for c in ("arrest", "domestic")},
+    }
+    rows = exported_records(spark, csv_path).select(
+        "crawl_id", "seq", *[typed.get(c, F.col(c)).alias(c) for c in feed.RECORD_COLUMNS])
+    stored = replace_table(rows, table, location)
+    repeated = profile.duplicate_count(stored, ["id"]).first()["n_duplicates"]
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('n_duplicates' = '{repeated}')")
+    log.info("incident CSV load: %s rows repeat an id", repeated)
+    return stored
+
+
+def curated_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Curated incidents of a CSV snapshot; the first usable record of an id counts."""
+    records = exported_records(spark, csv_path).withColumn("id", F.col("id").cast("bigint"))
+    return cleaning.curated_incidents(records.withColumn("feed_offset", F.struct("crawl_id", "seq")))
+
+
+def csv_incident_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the feed's records as CSV and load the raw incident table from those files."""
+    base = fresh_folder(workspace(spark, tables_dir), "feed")
+    feed_snapshot_csv(spark, tables_dir, max_rows=None, output=base)
+    return load_incident_csv(spark, f"{base}/snapshot_csv", f"{_db(spark, tables_dir)}.exported_incidents",
+                             fresh_folder(workspace(spark, tables_dir), "exported_incidents"))
+
+
 def incident_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per id revised by the feed: versions, update span, and district/category changes."""
     return feed.revisions(snapshot(spark, tables_dir), all_records(spark, tables_dir))

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import email, ranking
-from blotter.session import fresh_folder, workspace
+from blotter.session import checkpoint_root, fresh_folder, workspace
 from blotter.sources.csv import write_csv
 from blotter.sources.maildir import maildir_text as decode_files
+from blotter.sources.maildir import read_maildir
 from blotter.sources.tables import read_table
 
 MAIL_FILES = "mail_files"
@@ -75,6 +76,27 @@ def email_chunks(spark: SparkSession, tables_dir: str, window: int = 400, overla
     return chunks
 
 
+def maildir_to_chunks(spark: SparkSession, root: str, window: int = 400, overlap: int = 50,
+                      output: str | None = None) -> DataFrame:
+    """From a mail directory to language-model input: list, parse, clean and cut every file under ``root``.
+
+    Gives the rows of :func:`email_chunks` with each file's path below ``root``, and exports
+    them as CSV.  Files that can't be read or parsed are kept in the table ``rejects``
+    with the reason, beside the export.
+    """
+    base = output or fresh_folder(f"{checkpoint_root(spark)}/blotter", "maildir")
+    files = read_maildir(spark, root, f"{base}/listing", prefix="")
+    unreadable = F.when(F.col("content").isNull(), "unreadable").alias("unreadable")
+    (email.parse_emails(files.select("path", "content"), keep=[unreadable])
+     .withColumn("reason", F.coalesce("unreadable", "reason")).drop("unreadable").write.parquet(f"{base}/parsed"))
+    parsed = spark.read.parquet(f"{base}/parsed")
+    email.split_errors(parsed)[1].write.parquet(f"{base}/rejects")
+    email.email_chunks(email.clean_email_table(parsed), window, overlap).write.parquet(f"{base}/chunks")
+    chunks = spark.read.parquet(f"{base}/chunks")
+    write_csv(chunks.drop("path", "chunk_index"), f"{base}/chunks_csv")
+    return chunks
+
+
 def email_parse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mail files that cannot become an email row, with the reason."""
     _, rejected = email.split_errors(parsed_emails(spark, tables_dir))

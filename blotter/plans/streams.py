@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators import cleaning, feed, timeseries
 from blotter.plans.incidents import snapshot
 from blotter.session import fresh_folder, workspace
-from blotter.sources.tables import table_path
+from blotter.sources.tables import is_complete, table_path
 from blotter.streaming.feed_upsert import FeedUpsertStream
 from blotter.streaming.mail_landing import MailLandingStream
 
@@ -69,9 +69,7 @@ def theft_report_stream(spark: SparkSession, tables_dir: str, state_dir: str | N
     state_dir = state_dir or fresh_folder(workspace(spark, tables_dir), "theft_report_stream")
     stream = start_feed_stream(spark, tables_dir, pages_path or table_path(tables_dir, "feed_pages"),
                                state_dir, max_files_per_trigger, on_batch=refresh_report)
-    from blotter.streaming.feed_upsert import path_exists
-
-    if not path_exists(spark, f"{state_dir}/report"):
+    if not is_complete(spark, f"{state_dir}/report"):
         refresh_report(stream, -1)
     return timeseries.sort_report(spark.read.parquet(f"{state_dir}/report"), [])
 

@@ -124,10 +124,11 @@ def read_maildir(spark: SparkSession, root: str, work_dir: str, prefix: str = "m
                  partitions: int | None = None) -> DataFrame:
     """Every file under ``root`` as ``path, modification_time, length, content``.
 
-    ``path`` is ``<prefix>/<path relative to root>``.  Files are listed with
+    ``path`` is ``<prefix>/<path relative to root>`` (no slash before it if ``prefix`` is empty).  Files are listed with
     :func:`list_files` (listings kept under ``work_dir``) and then spread over
     ``partitions`` tasks by path hash, so a mailbox holding most of the files
-    is read by many tasks; each task reads in batches of about 64 MiB.
+    is read by many tasks; each task reads in batches of about 64 MiB.  A file that
+    can't be read has null ``length`` and ``content``.
     """
     files = list_files(spark, root, work_dir)
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
@@ -139,11 +140,14 @@ def read_maildir(spark: SparkSession, root: str, work_dir: str, prefix: str = "m
         rows, size = [], 0
         for batch in batches:
             for rel, mtime in zip(batch["path"], batch["modification_time"]):
-                with fs.open_input_stream(f"{base}/{rel}") as stream:
-                    data = stream.read()
+                try:
+                    with fs.open_input_stream(f"{base}/{rel}") as stream:
+                        data = stream.read()
+                except OSError:
+                    data = None
                 mt = None if pd.isna(mtime) else mtime
-                rows.append((f"{prefix}/{rel}", mt, len(data), data))
-                size += len(data)
+                rows.append((f"{prefix}/{rel}" if prefix else rel, mt, None if data is None else len(data), data))
+                size += len(data or b"")
                 if size >= READ_BATCH_BYTES:
                     yield pd.DataFrame(rows, columns=["path", "modification_time", "length", "content"])
                     rows, size = [], 0

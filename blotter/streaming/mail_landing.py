@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators import email
 from blotter.session import checkpoint_root
+from blotter.sources.tables import is_complete
 
 
 class MailLandingStream:
@@ -53,10 +54,10 @@ class MailLandingStream:
         return writer.start()
 
     def _read(self, name: str, columns: list[str]) -> DataFrame:
-        from blotter.streaming.feed_upsert import path_exists
-
-        if not path_exists(self.spark, self.path(name)):
-            return None
+        """All batches of a table; no rows before the first one."""
+        if not is_complete(self.spark, self.path(f"{name}/batch_id=0")):
+            kinds = ", ".join(f"`{c}` {'int' if c == 'chunk_index' else 'string'}" for c in columns)
+            return self.spark.createDataFrame([], kinds)
         return self.spark.read.parquet(self.path(name)).select(*columns)
 
     def clean_emails(self) -> DataFrame:
