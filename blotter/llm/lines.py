@@ -1,10 +1,9 @@
-"""Delete passages of several lines that stood earlier in the corpus.
+"""Delete passages that stood earlier in the corpus, line by line.
 
-Winnowing: of the line hashes in each window of ``run`` lines the smallest is the
-window's fingerprint, so two equal runs of that length always share one.  Only
-around fingerprints that occur in more than one place are runs compared.  A match
-of any length is a chain of overlapping equal runs; each one is looked up in
-both directions from the fingerprint, and all but its first place is deleted.
+A passage is ``run`` lines in a row, or fewer if they have more than ``words`` words.
+Each one is stored by its digest and its place.  Of equal digests the first place
+stays, and the lines at all others go, so a longer match goes as a chain of
+overlapping passages.
 
 Every step is a grouped minimum or an equi-join with one row per key on one side:
 a passage that stands in a third of all documents is never paired with itself.
@@ -12,6 +11,9 @@ a passage that stands in a third of all documents is never paired with itself.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,22 +23,25 @@ from blotter.llm.staging import let, stored
 ROW = ("row_id", "row_hash")
 
 
-def _runs(text: Column, run: int) -> Column:
-    """One struct per ``run`` consecutive lines with text: its extent, fingerprint and digest."""
+def _passages(text: Column, run: int, words: int) -> Column:
+    """One struct per passage: its first and last line and its digest."""
 
-    def windows(lines: Column) -> Column:
+    def cut(lines: Column) -> Column:
         filled = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.trim(lines[i]) != "")
-        return let(filled, lambda at: let(F.transform(at, lambda i: F.md5(F.trim(lines[i]))), lambda hashes: F.when(
-            F.size(at) >= run,
-            F.transform(F.sequence(F.lit(0), F.size(at) - run), lambda i: let(
-                F.slice(hashes, i + 1, run), lambda part: F.struct(
-                    at[i].alias("start"),
-                    at[i + run - 1].alias("stop"),
-                    F.array_min(part).alias("print"),
-                    (i + F.array_position(part, F.array_min(part))).cast("int").alias("print_at"),
-                    F.md5(F.array_join(part, "")).alias("digest")))))))
+        return let(filled, lambda at: let(F.transform(at, lambda i: F.md5(F.trim(lines[i]))), lambda hashes: let(
+            F.transform(at, lambda i: F.regexp_count(lines[i], F.lit(r"\S+"))), lambda counts: F.flatten(
+                F.array(*[of_length(n, at, hashes, counts) for n in range(1, run + 1)])))))
+
+    def of_length(n: int, at: Column, hashes: Column, counts: Column) -> Column:
+        def counted(i: Column) -> Column:
+            fits = i + n <= F.size(at)
+            return fits if n == run else fits & (reduce(add, [F.get(counts, i + j) for j in range(n)]) > words)
+
+        return F.transform(F.filter(F.transform(at, lambda _, i: i), counted), lambda i: F.struct(
+            at[i].alias("start"), at[i + n - 1].alias("stop"),
+            F.unhex(F.md5(F.array_join(F.slice(hashes, i + 1, n), ""))).alias("digest")))
 
-    return let(F.split(text, "\n"), windows)
+    return let(F.split(text, "\n"), cut)
 
 
 def _without(text: Column, gone: Column) -> Column:
@@ -48,27 +53,24 @@ def _without(text: Column, gone: Column) -> Column:
     return F.array_join(let(F.split(text, "\n"), rest), "\n")
 
 
-def drop_repeated_lines(documents: DataFrame, run: int = 3) -> DataFrame:
-    """Delete every run of ``run`` or more lines that occurs earlier; all columns are kept.
+def drop_repeated_lines(documents: DataFrame, run: int = 3, words: int = 50) -> DataFrame:
+    """Delete every passage that occurs earlier; all columns are kept.
 
+    A passage is ``run`` or more lines, or fewer with more than ``words`` words together.
     Earlier means at a smaller ``doc_id`` (null first), or further up in the same
     text.  Lines are compared without surrounding spaces; blank lines don't count,
-    and go only with a run around them.  Line ends are ``\\n``.  A text that loses all
+    and go only with a passage around them.  Line ends are ``\\n``.  A text that loses all
     its lines becomes empty, a null text stays null, and a passage that repeats
     itself without a break shrinks to its first period.  Rows that share both
     ``doc_id`` and text are one place: each of them is treated alike.
     """
     row_hash = F.xxhash64("text")
-    runs = stored(
+    passages = stored(
         documents.select(F.col("doc_id").alias("row_id"), row_hash.alias("row_hash"),
-                         F.explode(_runs(F.col("text"), run)).alias("run")).select(*ROW, "run.*"), "line-runs")
+                         F.explode(_passages(F.col("text"), run, words)).alias("p")).select(*ROW, "p.*"), "passages")
     place = F.struct(*ROW, "start")
-    shared = (runs.groupBy("print")
-              .agg(F.min(F.struct(*ROW, "print_at")).alias("low"), F.max(F.struct(*ROW, "print_at")).alias("high"))
-              .where(F.col("low") != F.col("high")).select("print"))
-    matched = runs.join(shared, "print", "left_semi")
-    first = matched.groupBy("digest").agg(F.min(place).alias("first"))
-    gone = (matched.join(first, "digest").where(place != F.col("first"))
+    first = passages.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    gone = (passages.join(first, "digest").where(place != F.col("first"))
             .groupBy(*ROW).agg(F.collect_set(F.struct("start", "stop")).alias("gone")))
     kept = F.when(F.col("g.gone").isNull(), F.col("d.text")).otherwise(_without(F.col("d.text"), F.col("g.gone")))
     return (documents.alias("d")

@@ -21,7 +21,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Passages of several lines stay only where they stand first."""
+    """Passages of several lines or many words stay only where they stand first."""
     return lines.drop_repeated_lines(docs)
 
 

@@ -36,6 +36,14 @@ def test_repeated_lines_go_but_first_ones_stay(spark):
                           (None, "q\nr\ns"), (9, "p")], key=str)
 
 
+def test_long_passages_of_one_or_two_lines_go_between_other_neighbours(spark):
+    rng = random.Random(4)
+    long, brief, half, rest = (words(rng, n) for n in (51, 50, 26, 25))
+    given = [f"a\n{long}\nb\n{brief}\nc\n{half}\n\n{rest}\nd", f"e\n{long}\nf\n{brief}\ng\n{half}\n{rest}\nh\n{half}\ni", long]
+    assert texts_of(lines.drop_repeated_lines(table(spark, given))) == [
+        (0, given[0]), (1, f"e\nf\n{brief}\ng\nh\n{half}\ni"), (2, "")]
+
+
 def test_repeated_passages_go_wherever_they_begin(spark):
     rng = random.Random(3)
     shared, own = words(rng, 80), [words(rng, rng.randint(3, 90)) for _ in range(12)]
