@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from blotter.llm.staging import let
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.)++[A-Za-z]{2,}+"
-SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{64}|[0-9a-f]{40}|[0-9a-f]{32})(?![0-9A-Za-z])"
+SECRET = r"(?<![0-9A-Za-z])(?:[0-9A-Fa-f]{64}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{32})(?![0-9A-Za-z])"
 IP = r"(?<![\d.])\d{1,3}+(?:\.\d{1,3}+){3}(?!\.?\d)"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![/.-]?\d)"
 PHONE = r"(?<![\w+])\+\d{1,3}+[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
@@ -130,10 +130,15 @@ def _email(found: Column, key: str) -> Column:
                     F.lit("@"), domain)
 
 
+def _secret(found: Column, key: str) -> Column:
+    new = F.substring(_keyed(key, F.lit("secret"), F.lower(found)), F.lit(1), F.length(found))
+    return F.when((found == F.upper(found)) & (found != F.lower(found)), F.upper(new)).otherwise(new)
+
+
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one match of ``ANY``; a value that fails its check comes back unchanged."""
     return (F.when(found.contains("@"), _email(found, key))
-            .when(found.rlike("^[0-9a-f]{32,}$"), F.substring(_keyed(key, F.lit("secret"), found), F.lit(1), F.length(found)))
+            .when(found.rlike("^[0-9A-Fa-f]{32,}$"), _secret(found, key))
             .when(found.rlike(f"^(?:{IP})$"), _ip(found, key))
             .when(found.rlike(f"^(?:{DATE})$"), _date(found, key))
             .when(found.startswith("+"), _phone(found, key))

@@ -70,6 +70,12 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sum(digits[::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10 == 0
 
 
+def test_secrets_are_linked_in_either_case(spark):
+    secret = "9233a8ec" * 5  # invented
+    (_, low), (_, high) = texts_of(pseudonyms.pseudonymise(table(spark, [f"token {secret}", f"TOKEN {secret.upper()}"]), "key"))
+    assert re.fullmatch("token [0-9a-f]{40}", low) and secret not in low and high == low.upper()
+
+
 def test_near_duplicates_link_as_all_pairs_do(spark, monkeypatch):
     rng = random.Random(5)
     base = words(rng, 900)
