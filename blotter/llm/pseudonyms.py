@@ -22,8 +22,13 @@ EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.)++[A-Za-z]{2,}+"
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9A-Fa-f]{64}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{32})(?![0-9A-Za-z])"
 IP = r"(?<![\d.])\d{1,3}+(?:\.\d{1,3}+){3}(?!\.?\d)"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![/.-]?\d)"
-PHONE = r"(?<![\w+])\+\d{1,3}+[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
 CARD = r"(?<![\d.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)"
+# Numbers under +1 have ten digits.  Others have up to 15 with the country, and end before another value or a time;
+# a short number that follows them after a space can't be told from their last group.
+OTHER = "|".join([EMAIL, SECRET, IP, DATE, r"(?<!\d)(?:[2-6]\d{3}(?:[ -]\d{4}){3}(?![ -]?\d)|\d\d:\d\d)"])
+PHONE = (r"(?<![\w+])\+(?:1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+         r"|\d{1,3}+[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?(?!" + OTHER + r")\d{2,4}){1,4}(?!\d)"
+         r"(?<!\+" + r"[ .()-]{0,2}\d" * 16 + r"[\d .()-]{0,20}))")
 ANY = "|".join([EMAIL, SECRET, IP, DATE, PHONE, CARD])
 
 ROUNDS = 10

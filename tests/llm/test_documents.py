@@ -76,6 +76,17 @@ def test_secrets_are_linked_in_either_case(spark):
     assert re.fullmatch("token [0-9a-f]{40}", low) and secret not in low and high == low.upper()
 
 
+@pytest.mark.parametrize("phone", ["+1 (826) 555-4081", "+44 20 7946 0958", "+46 31-123 45 67"])
+def test_a_phone_number_ends_before_the_next_value(spark, phone):
+    # Invented numbers and addresses.
+    others = ["190.137.223.204", "2001-02-03", "03/02/2001", "03.02.2001", "4111 1111 1111 1111", "4111111111111111",
+              "12ab@mail.example.com", "92a8ec33" * 5, "+1 (017) 555-7713", "12:30", *["2024"] * phone.startswith("+1")]
+    got = dict(texts_of(pseudonyms.pseudonymise(table(spark, [phone, *others, *(f"{phone} {o}" for o in others)]), "key")))
+    n = len(others)
+    assert got[0] != phone and all(got[i + 1] != o for i, o in enumerate(others[:9]))
+    assert [got[n + 1 + i] for i in range(n)] == [f"{got[0]} {got[i + 1]}" for i in range(n)]
+
+
 def test_near_duplicates_link_as_all_pairs_do(spark, monkeypatch):
     rng = random.Random(5)
     base = words(rng, 900)
