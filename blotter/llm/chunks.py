@@ -4,8 +4,8 @@ Each text is cut where its content says so: a gear hash rolls over the bytes, an
 a cut lies at every place whose hash is the largest within ``reach`` bytes on both
 sides.  Text inserted before a passage shifts its chunks but doesn't change them,
 and a chunk is at least ``reach`` bytes long.  Chunks are compared by digest; the
-first place of each stays.  What goes are rows of at least two repeated chunks
-with ``least`` bytes or more, so chance repeats of a phrase stay.
+first place of each stays.  What goes are repeated chunks, alone or in a row, that
+have ``least`` bytes or more together, so chance repeats of a phrase stay.
 """
 
 from __future__ import annotations
@@ -99,8 +99,8 @@ def repeated_spans(documents: DataFrame, reach: int = 24, least: int = 80) -> Da
     rank = F.row_number().over(Window.partitionBy("doc_id", "row_hash").orderBy("i"))
     return (again.dropDuplicates(["doc_id", "row_hash", "i"]).withColumn("span", F.col("i") - rank)
             .groupBy("doc_id", "row_hash", "span")
-            .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.count("*").alias("n"))
-            .where((F.col("n") > 1) & (F.col("stop") - F.col("start") >= least))
+            .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+            .where(F.col("stop") - F.col("start") >= least)
             .groupBy("doc_id", "row_hash").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans")))
 
 

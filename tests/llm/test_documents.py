@@ -56,6 +56,11 @@ def test_repeated_passages_go_wherever_they_begin(spark):
             assert got[i] == text
 
 
+def test_a_copy_of_a_text_without_cut_points_goes(spark):
+    assert texts_of(chunks.drop_repeated_passages(table(spark, ["tick tock " * 50, "tick tock " * 50, "tick", "tick"]))) == [
+        (0, "tick tock " * 50), (1, ""), (2, "tick"), (3, "tick")]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Invented numbers and addresses.
     text = "card 4111 1111 1111 1111, 4111111111111111, not 4111111111111112; 2001-02-03 or 03.02.2001, not 2001-02-30; " \
