@@ -1,9 +1,10 @@
 """Token ids of whole texts with the ``tokenizers`` library, each distinct word encoded once.
 
-Both supported kinds of vocabulary split a text at white space before anything
-else, so a single space between two other characters can begin a new piece without
-changing an id.  Most pieces recur; their ids are remembered per worker.  Texts in
-which a space touches other white space are encoded in one piece.
+Both supported kinds of vocabulary split a text at white space, and between a letter
+and a punctuation mark, before anything else.  So a single space between two other
+characters can begin a new piece without changing an id, and so can such a mark.
+Most pieces recur; their ids are remembered per worker.  Texts in which a space
+touches other white space are encoded in one piece.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 
 # All Unicode white space, as the tokenizers' patterns see it.
 SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+ENDS = r"([A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{ff}])([,.;:!?])"  # a letter and a mark after it
 REMEMBERED = 600_000
 
 
@@ -47,18 +49,31 @@ class Encoder:
             cls._made[key] = cls(definition)
         return cls._made[key]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words that each begin with their only space, encoded as one text and cut again."""
+        found = self.tokenizer.encode("".join(words), add_special_tokens=False)
+        last = np.searchsorted(np.cumsum([len(w) for w in words]), [stop for _, stop in found.offsets])
+        stops = (4 * np.searchsorted(last, np.arange(len(words) + 1))).tolist()
+        data = array("I", found.ids).tobytes()
+        return [data[a:b] for a, b in zip(stops, stops[1:])]
+
     def _ids(self, pieces: list[str]) -> list[bytes]:
         """Each piece's ids, as the bytes of 32-bit integers."""
         known = self.known
-        new = [p for p in pieces if p not in known]
-        found = {}
-        for i in range(0, len(new), 5_000):  # the library's results are far larger than their ids
-            part = new[i:i + 5_000]
-            found.update(zip(part, [array("I", e.ids).tobytes() for e in
-                                    self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]))
-        ids = [known[p] if p in known else found[p] for p in pieces]
+        ids = list(map(known.get, pieces))
+        new = [i for i, found in enumerate(ids) if found is None]
+        words = [i for i in new if len(pieces[i]) <= 40 and pieces[i][1:] == pieces[i].strip() != ""]
+        for n in range(0, len(words), 500):  # many at once take the library half the time
+            part = words[n:n + 500]
+            for i, found in zip(part, self._encode_words([pieces[i] for i in part])):
+                ids[i] = found
+        others = [i for i in new if ids[i] is None]
+        for n in range(0, len(others), 5_000):  # the library's results are far larger than their ids
+            part = others[n:n + 5_000]
+            for i, found in zip(part, self.tokenizer.encode_batch_fast([pieces[i] for i in part], add_special_tokens=False)):
+                ids[i] = array("I", found.ids).tobytes()
         if len(known) < REMEMBERED:  # frequent words come early
-            known.update((p, i) for p, i in found.items() if len(p) <= 40)
+            known.update((pieces[i], ids[i]) for i in new if len(pieces[i]) <= 40)
         return ids
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +83,8 @@ class Encoder:
             pieces, counts = texts, np.ones(len(texts), np.int64)
         else:
             whole = pc.match_substring_regex(texts, f"[{SPACE}] | [{SPACE}]")
-            lists = pc.split_pattern(pc.if_else(whole, texts, pc.replace_substring(texts, " ", "\0 ")), "\0")
+            words = pc.replace_substring_regex(pc.replace_substring(texts, " ", "\0 "), ENDS, "\\1\0\\2")
+            lists = pc.split_pattern(pc.if_else(whole, texts, words), "\0")
             pieces, counts = lists.flatten(), pc.list_value_length(lists).to_numpy()
         pieces = pieces.dictionary_encode()
         ids = self._ids(pieces.dictionary.to_pylist())

@@ -14,7 +14,8 @@ import pytest
 from blotter.llm import hamming, packing, records, urls
 from blotter.llm.tokens import Encoder, tokenizer_file
 
-ODD = [None, "", "a  b", "x \n y", " lead", "trail ", "\t a", "A<|endoftext|>b c", "it's we'll 123 4", "a\0 b c", "é Σας ΟΔΟΣ x", "w " * 9000]
+ODD = [None, "", "a  b", "x \n y", " lead", "trail ", "\t a", "A<|endoftext|>b c", "it's we'll 123 4", "a\0 b c", "é Σας ΟΔΟΣ x", "w " * 9000,
+       "End. x!? No,y;z 5.5 a.b \"Q,\" é,e İ. ñ:", "it.\nIt, it\x1c it\u0301. e\u0301 \u0301a"]
 
 
 def ids_of(name, texts, end):
