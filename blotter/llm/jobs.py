@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import chunks, decontaminate, hamming, lines, packing, pseudonyms, quality, records, simhash
+from blotter.llm import chunks, decontaminate, hamming, lines, packing, pseudonyms, quality, records, simhash, similar
 from blotter.llm.tokens import tokenizer_file
 from blotter.session import checkpoint_root, fresh_folder
 from blotter.sources.tables import read_table
@@ -79,3 +79,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chunks.drop_repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def documents_sharing_most_shingles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that have nine tenths of their three-word runs in common."""
+    return similar.similar_documents(read_table(spark, tables_dir, "documents"), size=3, percent=90)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from blotter.llm import chunks, decontaminate, lines, pseudonyms, quality, simhash
+from blotter.llm import chunks, decontaminate, lines, pseudonyms, quality, similar, simhash
 
 SCHEMA = "doc_id long, text string, row_hash string, gone string, start int"  # names that operators use too
 
@@ -176,3 +176,33 @@ def test_empty_tables_give_empty_results(spark):
                    quality.select_documents(none, model, 2)):
         assert result.collect() == []
     assert quality.text_features(pa.array([], pa.string()))[0].size == 0
+
+
+@pytest.mark.parametrize("size, percent, block", [(5, 80, similar.BLOCK), (3, 90, 900), (2, 70, 300)])
+def test_similar_documents_link_as_all_pairs_do(spark, size, percent, block):
+    """Small blocks split every group, so links are also found across blocks."""
+    rng = random.Random(5)
+    base, given = words(rng, 120).split(), [None, "", " ", "one", "One  two", "a b c", "a b c d"]
+    for _ in range(120):
+        text = list(base)
+        for _ in range(rng.randint(0, 6)):
+            at = rng.randrange(len(text))
+            text[at:at + 1] = rng.choice([[], [f"x{rng.randrange(30)}"], [text[at], "y"]])
+        given.append(" ".join(text))
+    for _ in range(60):
+        text = rng.choices("abcd", k=rng.randint(1, 14))
+        given += [" ".join(text), " ".join([*text, "a"]), " ".join(text[:-1])]
+    given += given[20:30]
+    sets = []
+    for text in given:
+        w = (text or "").lower().split()
+        sets.append({tuple(w[i:i + size]) for i in range(len(w) - size + 1)} or ({tuple(w)} if w else set()))
+    groups = list(range(len(given)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and 100 * len(a & b) >= percent * len(a | b) and groups[i] != groups[j]:
+                low, high = sorted((groups[i], groups[j]))
+                groups = [low if g == high else g for g in groups]
+    found = similar.similar_documents(table(spark, [*given, (None, "one two")]), size, percent, block)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, groups))] + [(None, len(sets[4]), 4)], key=str)
