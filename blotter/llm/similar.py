@@ -21,7 +21,6 @@ other blocks.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ from blotter.llm.staging import stored
 from blotter.llm.words import mixed
 from blotter.session import ship_package
 
-BLOCK = 1 << 19  # n-grams that one trie holds, unless a single set has more
+BLOCK = 1 << 18  # n-grams that one trie holds, unless a single set has more
 
 
 def grams(text: str | None, size: int) -> np.ndarray:
@@ -165,9 +164,11 @@ def group_sets(sets: list[np.ndarray], asked: list[bool], percent: int) -> list[
     Sets that aren't ``asked`` count as one group already.  They are found but never
     looked up, and stand in the others' groups as a single member.
     """
-    counts = Counter(np.concatenate(sets).tolist())
-    rank = {gram: i for i, (gram, _) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0])))}
-    ordered = [tuple(sorted(map(rank.__getitem__, s.tolist()))) for s in sets]
+    _, at, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(times), np.int64)
+    rank[np.argsort(-times, kind="stable")] = np.arange(len(times))
+    stops = np.cumsum([len(s) for s in sets])
+    ordered = [tuple(np.sort(rank[at[stop - len(s):stop]]).tolist()) for s, stop in zip(sets, stops)]
     trie, groups = Trie(ordered, percent), []
     for start in range(len(sets)):
         if not asked[start] or trie.place[start] is None:
