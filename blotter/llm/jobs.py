@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import chunks, decontaminate, hamming, lines, packing, pseudonyms, quality, records, simhash, similar
-from blotter.llm.tokens import tokenizer_file
+from blotter.llm import alignment, chunks, decontaminate, hamming, lines, packing, pseudonyms, quality, records, simhash, similar
+from blotter.llm.tokens import tokenizer_bytes, tokenizer_file
 from blotter.session import checkpoint_root, fresh_folder
 from blotter.sources.tables import read_table
 
@@ -81,6 +81,17 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     return chunks.drop_repeated_passages(read_table(spark, tables_dir, "documents"))
 
 
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sizes, links and a digest of each document's tokens in two vocabularies, side by side."""
+    found = alignment.align_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                   tokenizer_bytes("piece_bpe_32k.model"))
+    n_a, n_b = (F.size(F.flatten(f"groups.{side}")).cast("long") for side in "ab")
+    written = F.transform("groups", lambda g: F.concat_ws("|", *[F.concat_ws(",", g[s].cast("array<string>")) for s in "ab"]))
+    digest = F.when(F.size("groups") > 0, F.sha2(F.array_join(written, ";"), 256)).otherwise("")
+    return found.select("doc_id", n_a.alias("n_a"), n_b.alias("n_b"), F.size("groups").cast("long").alias("n_groups"),
+                        (n_a + n_b - F.size("groups")).alias("n_links"), "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
 def documents_sharing_most_shingles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that have nine tenths of their three-word runs in common."""
     return similar.similar_documents(read_table(spark, tables_dir, "documents"), size=3, percent=90)

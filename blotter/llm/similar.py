@@ -4,14 +4,13 @@ The similarity of two documents is the share of their distinct n-grams that both
 
 **Who must meet.**  Two sets of known sizes can be that similar only if they differ in
 at most d n-grams.  So each set is dealt into d + 1 hands by the n-grams' hashes, and
-similar sets have at least one hand in common.  Sets that share a hand meet where the
-smallest of them is: one group instead of one for each hand.
+similar sets have at least one hand in common.  Sets that shared hands connect meet in
+one group, so each set moves once and not once for each hand.
 
 **The join.**  A group's sets are put in one order, the n-grams that most of them have
 first, and stored in a trie.  A set is looked up by walking down the trie: all sets
 below a branch share the overlap counted so far, and a branch is left as soon as
-the n-grams that remain on either side can't make up for the missing ones.  Linked
-sets are taken out of the trie at once, so a cluster costs about one walk for each set.
+the n-grams that remain on either side can't make up for the missing ones.
 
 **Large groups** are cut into blocks.  Each block finds its own links and those to the
 group's smallest set.  Only what stays apart from that set is then looked up in the
@@ -24,6 +23,7 @@ from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +32,7 @@ from blotter.llm.staging import stored
 from blotter.llm.words import mixed
 from blotter.session import ship_package
 
+TOGETHER = 64  # sets that walk down a trie at once
 BLOCK = 1 << 18  # n-grams that one trie holds, unless a single set has more
 
 
@@ -87,103 +88,111 @@ def hands(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(digests).view(np.int64)
 
 
-class Branch:
-    """A trie node: the run of n-grams that leads to it, and what lies below."""
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all given ranges, in order."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
-    __slots__ = ("run", "last", "depth", "least", "most", "left", "children", "sets", "parent")
 
-    def __init__(self, run: tuple[int, ...], depth: int, parent: Branch | None):
-        self.run, self.last, self.depth, self.parent = frozenset(run), run[-1] if run else -1, depth, parent
-        self.children: list[Branch] = []
-        self.sets: list[int] = []
-        self.least, self.most, self.left = 1 << 60, 0, 0
+class Trie:
+    """Different sets of numbers below ``top``, each ascending; finds those similar to a given one.
 
+    A node is a run of numbers.  Nodes are columns of arrays and a node's children lie side by
+    side, so many walks take one step for each level together, whatever the number of branches.
+    """
 
-class Trie:
-    """Sets of numbers in ascending order; finds those similar to a given one."""
-
-    def __init__(self, sets: list[tuple[int, ...]], percent: int):
-        self.percent = percent
-        self.place: list[Branch | None] = [None] * len(sets)
-        order = sorted(range(len(sets)), key=sets.__getitem__)
-        self.root = Branch((), 0, None)
-        work = [(self.root, 0, len(order))] if order else []
-        while work:
-            above, low, high = work.pop()
-            while low < high and len(sets[order[low]]) == above.depth:  # these end here
-                above.sets.append(order[low])
-                self.place[order[low]] = above
+    def __init__(self, sets: list[np.ndarray], top: int, percent: int):
+        self.percent, self.top = percent, top
+        order = sorted(range(len(sets)), key=lambda i: tuple(sets[i].tolist()))
+        spans, runs, self.parent, self.node = [(0, len(order))], [np.zeros(0, np.int64)], [-1], [0] * len(sets)
+        depth, ends, first = [0], [-1], []
+        for above, (low, high) in enumerate(spans):  # grows while it is read
+            first.append(len(spans))
+            at = depth[above]
+            if low < high and len(sets[order[low]]) == at:
+                ends[above], self.node[order[low]] = order[low], above
                 low += 1
             while low < high:
-                first, at = sets[order[low]], above.depth
-                end = bisect_right(order, first[at], low, high, key=lambda i: sets[i][at])
-                last, stop = sets[order[end - 1]], at + 1
-                while stop < min(len(first), len(last)) and first[stop] == last[stop]:
-                    stop += 1
-                below = Branch(first[at:stop], stop, above)
-                above.children.append(below)
-                work.append((below, low, end))
+                one = sets[order[low]]
+                end = bisect_right(order, one[at], low, high, key=lambda i: sets[i][at])
+                last = sets[order[end - 1]]
+                n = min(len(one), len(last))
+                apart = np.flatnonzero(one[at:n] != last[at:n])
+                stop = at + int(apart[0]) if len(apart) else n
+                spans.append((low, end))
+                runs.append(one[at:stop])
+                self.parent.append(above)
+                depth.append(stop)
+                ends.append(-1)
                 low = end
-        for i, branch in enumerate(self.place):
-            self._count(branch, len(sets[i]), 1)
-
-    @staticmethod
-    def _count(branch: Branch | None, size: int, change: int) -> None:
-        while branch is not None:
-            branch.left += change
-            branch.least, branch.most = min(branch.least, size), max(branch.most, size)
-            branch = branch.parent
-
-    def remove(self, i: int) -> None:
-        branch = self.place[i]
-        branch.sets.remove(i)
-        self.place[i] = None
-        self._count(branch, branch.depth, -1)
-
-    def similar(self, wanted: tuple[int, ...]) -> list[int]:
-        """The sets still in the trie that are similar to ``wanted``."""
-        own, size, percent = frozenset(wanted), len(wanted), self.percent
-        found, work = [], [(self.root, 0)]
-        while work:
-            branch, both = work.pop()
-            if not branch.left:
-                continue
-            both += len(own & branch.run)
-            rest = min(branch.most - branch.depth, size - bisect_right(wanted, branch.last))
-            if (100 + percent) * (both + rest) < percent * (size + max(branch.least, branch.depth)):
-                continue
-            if branch.sets and (100 + percent) * both >= percent * (size + branch.depth):
-                found += branch.sets
-            work += [(child, both) for child in branch.children]
-        return found
-
-
-def group_sets(sets: list[np.ndarray], asked: list[bool], percent: int) -> list[list[int]]:
-    """The groups that similar sets form, as lists of places in ``sets``; that of the first one leads.
-
-    Sets that aren't ``asked`` count as one group already.  They are found but never
-    looked up, and stand in the others' groups as a single member.
+        self.first = np.array([*first, len(spans)])
+        self.depth, self.ends = np.array(depth), np.array(ends)
+        self.length = np.array([len(r) for r in runs])
+        self.start, self.runs = np.cumsum(self.length) - self.length, np.concatenate(runs)
+        self.last = np.array([r[-1] if len(r) else -1 for r in runs])
+        sizes = np.array([len(s) for s in sets])[order]
+        self.left = np.array([high - low for low, high in spans])
+        self.least, self.most = (np.array([f(sizes[low:high], initial=i) for low, high in spans])
+                                 for f, i in ((np.min, 1 << 60), (np.max, 0)))
+
+    def remove(self, sets: range) -> None:
+        for i in sets:
+            node = self.node[i]
+            while node >= 0:
+                self.left[node] -= 1
+                node = self.parent[node]
+
+    def similar(self, wanted: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``wanted``, each with a set still in the trie that is similar to it."""
+        percent, sizes = self.percent, np.array([len(w) for w in wanted])
+        has = np.zeros((len(wanted), self.top), bool)
+        asked = np.repeat(np.arange(len(wanted)), sizes)
+        has[asked, np.concatenate(wanted)] = True
+        keys = asked * self.top + np.concatenate(wanted)  # ascending
+        before = np.cumsum(sizes)
+        found = []
+        at, nodes, both = np.arange(len(wanted)), np.zeros(len(wanted), np.int64), np.zeros(len(wanted), np.int64)
+        while True:
+            times = self.first[nodes + 1] - self.first[nodes]
+            nodes, at, both = _ranges(self.first[nodes], times), np.repeat(at, times), np.repeat(both, times)
+            there = self.left[nodes] > 0
+            nodes, at, both = nodes[there], at[there], both[there]
+            if not len(nodes):
+                break
+            length, depth, size = self.length[nodes], self.depth[nodes], sizes[at]
+            shared = has[np.repeat(at, length), self.runs[_ranges(self.start[nodes], length)]]
+            both = both + np.add.reduceat(shared, np.cumsum(length) - length, dtype=np.int64)
+            here = (self.ends[nodes] >= 0) & ((100 + percent) * both >= percent * (size + depth))
+            found.append((at[here], self.ends[nodes[here]]))
+            rest = before[at] - np.searchsorted(keys, at * self.top + self.last[nodes], "right")
+            rest = np.minimum(self.most[nodes] - depth, rest)
+            enough = (100 + percent) * (both + rest) >= percent * (size + np.maximum(self.least[nodes], depth))
+            nodes, at, both = nodes[enough], at[enough], both[enough]
+        return tuple(np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in (0, 1))
+
+
+def group_sets(sets: list[np.ndarray], asked: int, percent: int) -> list[list[int]]:
+    """The groups that similar sets form, as lists of places in ``sets``, ascending by their first.
+
+    Only the first ``asked`` sets are looked up.  The others count as one group
+    already, and are in the result with a single member.
     """
     _, at, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(times), np.int64)
     rank[np.argsort(-times, kind="stable")] = np.arange(len(times))
     stops = np.cumsum([len(s) for s in sets])
-    ordered = [tuple(np.sort(rank[at[stop - len(s):stop]]).tolist()) for s, stop in zip(sets, stops)]
-    trie, groups = Trie(ordered, percent), []
-    for start in range(len(sets)):
-        if not asked[start] or trie.place[start] is None:
-            continue
-        trie.remove(start)
-        group, other = [start], []
-        for i in group:  # grows while it is read
-            for j in trie.similar(ordered[i]):
-                if asked[j]:
-                    trie.remove(j)
-                    group.append(j)
-                else:
-                    other = [j]
-        groups.append(group + other)
-    return groups
+    ordered = [np.sort(rank[at[stop - len(s):stop]]) for s, stop in zip(sets, stops)]
+    trie, group = Trie(ordered, len(times), percent), np.minimum(np.arange(len(sets)), asked)
+    for low in range(0, asked, TOGETHER):
+        part = range(low, min(low + TOGETHER, asked))
+        query, other = trie.similar([ordered[i] for i in part])
+        trie.remove(part)  # each pair is found once
+        order = np.argsort(query, kind="stable")
+        for i, near in zip(part, np.split(other[order], np.searchsorted(query[order], np.arange(1, len(part))))):
+            joined = np.unique(group[np.append(near, i)])
+            if len(joined) > 1:
+                group[np.isin(group, joined)] = joined[0]
+    members = np.argsort(group[:asked + 1], kind="stable")
+    return [g.tolist() for g in np.split(members, np.flatnonzero(np.diff(group[members])) + 1)]
 
 
 def _links(members: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
@@ -194,9 +203,11 @@ def _links(members: DataFrame, candidates: DataFrame, percent: int) -> DataFrame
 
     def join(table: pa.Table) -> pa.Table:
         table = table.sort_by([("asked", "descending"), ("node", "ascending")])  # the leader is the smallest
+        node = table["node"].to_numpy()
+        table = table.filter(pa.array(np.append(True, node[1:] != node[:-1])))  # repeated documents
         lists = table["found"].combine_chunks()
         values, stops = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-        groups = group_sets([values[a:b] for a, b in zip(stops, stops[1:])], table["asked"].to_pylist(), percent)
+        groups = group_sets([values[a:b] for a, b in zip(stops, stops[1:])], int(pc.sum(table["asked"]).as_py()), percent)
         node = table["node"].to_pylist()
         rows = [(node[g[0]], node[i]) for g in groups for i in g[1:]] + [(node[i], None) for g in groups[1:] for i in g]
         a, b = zip(*rows) if rows else ((), ())
@@ -216,7 +227,8 @@ def similar_links(sets: DataFrame, documents: DataFrame, size: int, percent: int
     held = sets.select("node", F.explode("hands").alias("hand"))
     leaders = (held.groupBy("hand").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                .where("leader < last").select("hand", "leader"))
-    members = stored(held.join(leaders, "hand").select("leader", "node").distinct(), "members")
+    roots = connected(held.join(leaders, "hand").select("leader", "node").distinct())
+    members = stored(roots.select(F.col("root").alias("leader"), "node").union(roots.select("root", "root").distinct()), "members")
 
     def cut(batches):
         for batch in batches:

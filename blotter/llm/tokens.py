@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,20 @@ ENDS = r"([A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{ff}])([,.;:!?])"  # a lette
 REMEMBERED = 600_000
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The definition in ``folder`` (default: the folder in TOKENIZER_DIR), as text to send to executors."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
+    """The definition in ``folder`` (default: the folder in TOKENIZER_DIR), to send to executors."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    return tokenizer_bytes(name, folder).decode()
+
+
 class Encoder:
     """Encodes Arrow string arrays; special tokens' names in a text are ordinary text."""
 
+    marks = True  # a mark after a letter begins a new piece
     _made: dict[int, "Encoder"] = {}
 
     def __init__(self, definition: str):
@@ -44,7 +50,7 @@ class Encoder:
     @classmethod
     def of(cls, definition: str) -> "Encoder":
         """One encoder per worker process and definition."""
-        key = hash(definition)
+        key = hash((cls, definition))
         if key not in cls._made:
             cls._made[key] = cls(definition)
         return cls._made[key]
@@ -57,6 +63,11 @@ class Encoder:
         data = array("I", found.ids).tobytes()
         return [data[a:b] for a, b in zip(stops, stops[1:])]
 
+    def _encode_others(self, texts: list[str]) -> Iterator[bytes]:
+        for n in range(0, len(texts), 5_000):  # the library's results are far larger than their ids
+            for found in self.tokenizer.encode_batch_fast(texts[n:n + 5_000], add_special_tokens=False):
+                yield array("I", found.ids).tobytes()
+
     def _ids(self, pieces: list[str]) -> list[bytes]:
         """Each piece's ids, as the bytes of 32-bit integers."""
         known = self.known
@@ -68,22 +79,22 @@ class Encoder:
             for i, found in zip(part, self._encode_words([pieces[i] for i in part])):
                 ids[i] = found
         others = [i for i in new if ids[i] is None]
-        for n in range(0, len(others), 5_000):  # the library's results are far larger than their ids
-            part = others[n:n + 5_000]
-            for i, found in zip(part, self.tokenizer.encode_batch_fast([pieces[i] for i in part], add_special_tokens=False)):
-                ids[i] = array("I", found.ids).tobytes()
+        for i, found in zip(others, self._encode_others([pieces[i] for i in others])):
+            ids[i] = found
         if len(known) < REMEMBERED:  # frequent words come early
             known.update((pieces[i], ids[i]) for i in new if len(pieces[i]) <= 40)
         return ids
 
-    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts (null: empty), each followed by ``end``, and the offsets of each text."""
+    def flat(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts (null: empty), and the offsets of each text."""
         texts = texts.cast(pa.large_string()).fill_null("")
         if pc.any(pc.match_substring(texts, "\0")).as_py():
             pieces, counts = texts, np.ones(len(texts), np.int64)
         else:
-            whole = pc.match_substring_regex(texts, f"[{SPACE}] | [{SPACE}]")
-            words = pc.replace_substring_regex(pc.replace_substring(texts, " ", "\0 "), ENDS, "\\1\0\\2")
+            whole = pc.match_substring_regex(texts, f"[{SPACE}] | [{SPACE}]| $")
+            words = pc.replace_substring(texts, " ", "\0 ")
+            if self.marks:
+                words = pc.replace_substring_regex(words, ENDS, "\\1\0\\2")
             lists = pc.split_pattern(pc.if_else(whole, texts, words), "\0")
             pieces, counts = lists.flatten(), pc.list_value_length(lists).to_numpy()
         pieces = pieces.dictionary_encode()
@@ -96,4 +107,9 @@ class Encoder:
         at = np.repeat((np.cumsum(lengths) - lengths)[used] - (stops - each), each)
         at += np.arange(len(at))
         offsets = np.concatenate([[0], np.concatenate([[0], stops])[np.cumsum(counts)]]).astype(np.int64)
-        return np.insert(table[at], offsets[1:], end), offsets + np.arange(len(offsets))
+        return table[at], offsets
+
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`flat`, with ``end`` after each text."""
+        ids, offsets = self.flat(texts)
+        return np.insert(ids, offsets[1:], end), offsets + np.arange(len(offsets))
