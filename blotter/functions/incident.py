@@ -91,7 +91,7 @@ def _significant(c) -> Column:
     return F.regexp_replace(digits, "^0+|0+$", "")
 
 
-def _within(c, low, high) -> Column:
+def within_bounds(c, low, high) -> Column:
     """Whether the number as written lies in ``[low, high]``.
 
     :func:`coordinate_value` rounds beyond 18 decimals.  A value that lands on a
@@ -113,7 +113,7 @@ def coordinate_status(lat, lon, bounds=WORLD) -> Column:
     column; bounds are inclusive and tested before any rounding.
     """
     lat_min, lat_max, lon_min, lon_max = bounds
-    in_range = _within(lat, lat_min, lat_max) & _within(lon, lon_min, lon_max)
+    in_range = within_bounds(lat, lat_min, lat_max) & within_bounds(lon, lon_min, lon_max)
     return (
         F.when(~(is_numeric_text(lat) & is_numeric_text(lon)), F.lit("missing_coordinates"))
         .when(F.coalesce(in_range, F.lit(False)), F.lit("ok"))

@@ -22,6 +22,7 @@ from blotter.functions.incident import (
     point_wkt,
     round_coordinate,
     strip_ws,
+    within_bounds,
 )
 
 CURATED_COLUMNS = [
@@ -94,10 +95,12 @@ def with_coordinates(df: DataFrame, lat: str = "latitude", lon: str = "longitude
     )
     lat_v = F.when(F.col("_lat_n"), F.col("_lat_t").try_cast(WIDE_DECIMAL))
     lon_v = F.when(F.col("_lon_n"), F.col("_lon_t").try_cast(WIDE_DECIMAL))
-    valued = tested.select(*keep, "_lat_n", "_lon_n", lat_v.alias("lat_value"), lon_v.alias("lon_value"))
+    valued = tested.select(*keep, "_lat_t", "_lon_t", "_lat_n", "_lon_n", lat_v.alias("lat_value"), lon_v.alias("lon_value"))
     lat_min, lat_max, lon_min, lon_max = bounds
-    in_range = (F.col("lat_value").between(F.lit(lat_min), F.lit(lat_max))
-                & F.col("lon_value").between(F.lit(lon_min), F.lit(lon_max)))
+    on_bound = F.col("lat_value").isin(lat_min, lat_max) | F.col("lon_value").isin(lon_min, lon_max)
+    # The value is rounded far beyond any coordinate's digits; one that lands on a bound is tested as written.
+    in_range = F.when(on_bound, within_bounds("_lat_t", lat_min, lat_max) & within_bounds("_lon_t", lon_min, lon_max)).otherwise(
+        F.col("lat_value").between(F.lit(lat_min), F.lit(lat_max)) & F.col("lon_value").between(F.lit(lon_min), F.lit(lon_max)))
     status = (
         F.when(~(F.col("_lat_n") & F.col("_lon_n")), F.lit("missing_coordinates"))
         .when(F.coalesce(in_range, F.lit(False)), F.lit("ok"))

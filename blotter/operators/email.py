@@ -89,8 +89,10 @@ def parse_emails(mail_files: DataFrame, content_col: str = "content", keep: Sequ
 
 def split_errors(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(good, rejected)``: rows that parsed, and ``path, reason`` of the rest."""
-    good = parsed.where(F.col("reason").isNull())
-    rejected = parsed.where(F.col("reason").isNotNull()).select("path", "reason")
+    # Not plain filters: Spark would push them below the parse and run the parser again for them.
+    no_reason = F.explode(F.filter(F.array("reason"), lambda r: r.isNull())).alias("reason")
+    good = parsed.select(*[no_reason if c == "reason" else F.col(c) for c in parsed.columns])
+    rejected = parsed.select("path", F.explode(F.filter(F.array("reason"), lambda r: r.isNotNull())).alias("reason"))
     return good, rejected
 
 

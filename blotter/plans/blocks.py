@@ -19,7 +19,7 @@ from blotter.operators import cleaning, email, feed, profile, ranking, timeserie
 from blotter.plans.feed import feed_pages
 from blotter.plans.incidents import _db, curated_rows, current_curated, snapshot
 from blotter.plans.mail import parsed_emails
-from blotter.session import workspace
+from blotter.session import fresh_folder, workspace
 from blotter.sources.catalog import query_table
 from blotter.sources.csv import read_csv, write_csv
 from blotter.sources import tables as table_io
@@ -39,18 +39,23 @@ def json_records_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.records_to_table(feed.distinct_pages(feed_pages(spark, tables_dir)))
 
 
+def _exported_snapshot(spark: SparkSession, tables_dir: str) -> str:
+    """Write the snapshot as headed CSV to a new folder, so earlier exports stay readable."""
+    path = fresh_folder(workspace(spark, tables_dir), "snapshot_csv")
+    write_csv(snapshot(spark, tables_dir), path)
+    return path
+
+
 def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the snapshot as headed CSV and return it as read back with the snapshot's schema."""
     snap = snapshot(spark, tables_dir)
-    path = f"{workspace(spark, tables_dir)}/csv/incident_snapshot"
-    write_csv(snap, path)
+    path = _exported_snapshot(spark, tables_dir)
     return read_csv(spark, path, schema=snap.schema, missing_to_null=False)
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the snapshot's CSV export as text columns, missing-value tokens as NULL."""
-    csv_sink(spark, tables_dir)
-    return read_csv(spark, f"{workspace(spark, tables_dir)}/csv/incident_snapshot")
+    return read_csv(spark, _exported_snapshot(spark, tables_dir))
 
 
 _DAILY_SQL = """

@@ -15,8 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import cleaning, layout, profile, ranking, timeseries
-from blotter.session import database_name, workspace
+from blotter.operators import cleaning, forecast, layout, profile, ranking, series, timeseries
+from blotter.session import database_name, fresh_folder, workspace
 from blotter.sources.catalog import ensure_database, reload_table, replace_table
 from blotter.sources.tables import is_complete, read_table, version_of
 
@@ -51,7 +51,7 @@ def raw_incident_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = _db(spark, tables_dir)
     table = f"{db}.raw_incidents"
     stored = replace_table(cleaning.raw_incidents(snapshot(spark, tables_dir)), table,
-                           f"{workspace(spark, tables_dir)}/raw_incidents")
+                           fresh_folder(workspace(spark, tables_dir), "raw_incidents"))
     n_dup = profile.duplicate_count(stored, ["id"]).first()["n_duplicates"]
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('n_duplicates' = '{n_dup}')")
     log.info("raw incident load: %s rows repeat an id", n_dup)
@@ -325,3 +325,20 @@ def grid_cell_counts(spark: SparkSession, tables_dir: str, cell_deg: str = "0.01
         F.count_if(F.upper("primary_type") == "THEFT").alias("n_theft"),
         F.count_distinct("district").alias("n_districts"),
     )
+
+
+# -- patterns and forecasts ------------------------------------------------------------
+
+def incident_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents of one category within about 100 metres and 14 days of one another, joined into series."""
+    return series.incident_series(curated_rows(spark, tables_dir))
+
+
+def theft_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each district's thefts one day ahead beside the seven-day mean; both error sums are logged and stored."""
+    path = fresh_folder(workspace(spark, tables_dir), "theft_forecast")
+    forecast.count_forecast(curated_rows(spark, tables_dir)).write.parquet(f"{path}/forecast")
+    rows = spark.read.parquet(f"{path}/forecast")
+    forecast.forecast_errors(rows).write.parquet(f"{path}/errors")
+    log.info("theft forecast, squared errors: %s", spark.read.parquet(f"{path}/errors").first().asDict())
+    return rows

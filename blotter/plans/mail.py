@@ -7,15 +7,19 @@ and return the stored rows.  Audit jobs parse in the plan and aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import count
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import email, ranking
+from blotter.operators import email, ranking, search
 from blotter.session import checkpoint_root, fresh_folder, workspace
 from blotter.sources.csv import write_csv
 from blotter.sources.maildir import maildir_text as decode_files
 from blotter.sources.maildir import read_maildir
-from blotter.sources.tables import read_table
+from blotter.sources.tables import is_complete, read_table, version_of
 
 MAIL_FILES = "mail_files"
 
@@ -127,3 +131,29 @@ def mailbox_chunk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chunk_token_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distribution of words per window."""
     return email.chunk_token_quantiles(email.clean_email_table(parsed_emails(spark, tables_dir)))
+
+
+QUESTIONS = ("gas pipeline capacity", "credit risk approval", "storage outage forecast")
+
+
+def chunk_index(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the chunks' term index; built only if the mail has changed since the last one."""
+    base = f"{workspace(spark, tables_dir)}/chunk-index-{version_of(mail_files(spark, tables_dir))}"
+    for attempt in count():  # an interrupted build is left alone
+        path = f"{base}-{attempt}"
+        if is_complete(spark, f"{path}/totals"):
+            return path
+        try:
+            chunks = email.email_chunks(email.clean_email_table(parsed_emails(spark, tables_dir)), keep_body=False)
+            chunks.select("path", "chunk_index", "Chunks").write.parquet(f"{path}/chunks")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            continue
+        search.write_term_index(spark.read.parquet(f"{path}/chunks"), path)
+        return path
+
+
+def chunk_search(spark: SparkSession, tables_dir: str, queries: Sequence[str] = QUESTIONS, k: int = 10) -> DataFrame:
+    """The chunks that best answer each keyword question."""
+    return search.search_chunks(spark, chunk_index(spark, tables_dir), queries, k)

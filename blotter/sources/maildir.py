@@ -141,7 +141,7 @@ def read_maildir(spark: SparkSession, root: str, work_dir: str, prefix: str = "m
         for batch in batches:
             for rel, mtime in zip(batch["path"], batch["modification_time"]):
                 try:
-                    with fs.open_input_stream(f"{base}/{rel}") as stream:
+                    with fs.open_input_stream(f"{base}/{rel}", compression=None) as stream:
                         data = stream.read()
                 except OSError:
                     data = None
