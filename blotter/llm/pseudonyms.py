@@ -29,6 +29,8 @@ OTHER = "|".join([EMAIL, SECRET, IP, DATE, r"(?<!\d)(?:[2-6]\d{3}(?:[ -]\d{4}){3
 PHONE = (r"(?<![\w+])\+(?:1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
          r"|\d{1,3}+[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?(?!" + OTHER + r")\d{2,4}){1,4}(?!\d)"
          r"(?<!\+" + r"[ .()-]{0,2}\d" * 16 + r"[\d .()-]{0,20}))")
+# Country codes of one and two digits; all others have three.
+COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 ANY = "|".join([EMAIL, SECRET, IP, DATE, PHONE, CARD])
 
 ROUNDS = 10
@@ -92,13 +94,13 @@ def _card(found: Column, key: str) -> Column:
 
 
 def _phone(found: Column, key: str) -> Column:
-    country = F.regexp_extract(found, r"^\+\d{1,3}+", 0)
-    number = F.substring(found, F.length(country) + 1, F.length(found))
-    digits = F.regexp_replace(number, r"\D", "")
-    return F.when(F.length(digits).between(6, 14),
-                  F.concat(country, let(_digits_permuted(digits, key, "phone"), lambda p: _filled(number, p)))
-                  ).otherwise(let(_digits_permuted(F.regexp_replace(found, r"\D", ""), key, "phone"),
-                                  lambda p: _filled(found, p)))
+    """All digits after the country's code are permuted, however the number is spaced."""
+    def swap(digits: Column) -> Column:
+        country = F.regexp_extract(digits, COUNTRY, 0)
+        rest = F.substring(digits, F.length(country) + 1, F.length(digits))
+        return _filled(found, F.concat(country, _digits_permuted(rest, key, "phone")))
+
+    return let(F.regexp_replace(found, r"\D", ""), swap)
 
 
 def _ip(found: Column, key: str) -> Column:

@@ -27,13 +27,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.components import connected
+from blotter.operators.graph import connected
 from blotter.llm.staging import stored
 from blotter.llm.words import mixed
 from blotter.session import ship_package
 
 TOGETHER = 64  # sets that walk down a trie at once
-BLOCK = 1 << 18  # n-grams that one trie holds, unless a single set has more
+BLOCK = 1 << 17  # n-grams that one trie holds, unless a single set has more
 
 
 def grams(text: str | None, size: int) -> np.ndarray:
@@ -227,7 +227,7 @@ def similar_links(sets: DataFrame, documents: DataFrame, size: int, percent: int
     held = sets.select("node", F.explode("hands").alias("hand"))
     leaders = (held.groupBy("hand").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                .where("leader < last").select("hand", "leader"))
-    roots = connected(held.join(leaders, "hand").select("leader", "node").distinct())
+    roots = connected(held.join(leaders, "hand").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct())
     members = stored(roots.select(F.col("root").alias("leader"), "node").union(roots.select("root", "root").distinct()), "members")
 
     def cut(batches):

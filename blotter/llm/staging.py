@@ -1,24 +1,15 @@
-"""Intermediate tables that cut a long plan, in the cluster's shared folder."""
+"""Intermediate tables, and values bound within a column expression."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blotter.session import checkpoint_root, fresh_folder
+from blotter.sources.staging import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write the rows to a new folder under ``spark.checkpoint.dir`` and read them from there.
-
-    Later stages then survive a lost executor without running ``df`` again.
-    """
-    spark = df.sparkSession
-    path = fresh_folder(f"{checkpoint_root(spark)}/blotter/llm", name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["let", "stored"]
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -92,6 +92,15 @@ def test_a_phone_number_ends_before_the_next_value(spark, phone):
     assert [got[n + 1 + i] for i in range(n)] == [f"{got[0]} {got[i + 1]}" for i in range(n)]
 
 
+@pytest.mark.parametrize("forms", [("+1 (826) 555-4081", "+18265554081", "+1 826.555.4081"), ("+44 20 7946 0958", "+442079460958"),
+                                   ("+353 21 555 0142", "+353215550142")])
+def test_a_phone_number_keeps_its_pseudonym_however_it_is_spaced(spark, forms):
+    # Invented numbers.
+    got = [t for _, t in texts_of(pseudonyms.pseudonymise(table(spark, forms), "key"))]
+    assert len({re.sub(r"\D", "", t) for t in got}) == 1 and got[0] != forms[0]
+    assert [re.sub(r"\d", "0", t) for t in got] == [re.sub(r"\d", "0", t) for t in forms]
+
+
 def test_near_duplicates_link_as_all_pairs_do(spark, monkeypatch):
     rng = random.Random(5)
     base = words(rng, 900)
