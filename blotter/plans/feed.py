@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.incident import is_numeric_text, parse_timestamp, strip_ws
-from blotter.operators import cleaning, feed, profile
+from blotter.operators import cleaning, feed, profile, timeseries
 from blotter.operators.cleaning import CURATED_MAX_LENGTHS
 from blotter.plans.incidents import _db, snapshot
 from blotter.session import fresh_folder, workspace
 from blotter.sources.catalog import reload_table, replace_table
 from blotter.sources.csv import read_csv, write_csv
-from blotter.sources.tables import read_table
+from blotter.sources.paged_feed import Fetch, crawl_feed
+from blotter.sources.tables import read_table, union_batches
 
 log = logging.getLogger(__name__)
 
@@ -34,14 +35,50 @@ def feed_snapshot_csv(spark: SparkSession, tables_dir: str, max_rows: int | None
     the returned rows read that copy.  ``output`` names a new folder for both.  A crawl without records writes nothing.
     """
     base = output or fresh_folder(workspace(spark, tables_dir), "feed")
-    records = feed.feed_records(feed_pages(spark, tables_dir), max_rows)
+    return export_records(feed.feed_records(feed_pages(spark, tables_dir), max_rows), base)
+
+
+def export_records(records: DataFrame, base: str) -> DataFrame:
+    """Store replayed records under ``base`` as Parquet and as CSV with a header, a folder for each crawl."""
     records.write.partitionBy("crawl_id").parquet(f"{base}/records")
-    stored = spark.read.schema(records.schema).parquet(f"{base}/records").select(
+    stored = records.sparkSession.read.schema(records.schema).parquet(f"{base}/records").select(
         "crawl_id", "seq", *feed.RECORD_COLUMNS)
     write_csv(stored, f"{base}/snapshot_csv", partition_by=["crawl_id"])
     return stored
 
 
+def live_crawls(spark: SparkSession, feeds: dict[int, Fetch], output: str, page_sizes: dict[int, int] | None = None,
+                **settings) -> DataFrame:
+    """Fetch each live feed to its end and give all responses, in the layout that every feed job replays.
+
+    ``feeds`` has a way to ask for each ``crawl_id``, such as ``http_fetch(url)``.  A stopped run goes on
+    under the same ``output``.  ``settings`` are those of :func:`blotter.sources.paged_feed.crawl_feed`.
+    """
+    crawls = [crawl_feed(spark, fetch, f"{output}/crawl-{crawl_id}", crawl_id, (page_sizes or {}).get(crawl_id, 5_000), **settings)
+              for crawl_id, fetch in feeds.items()]
+    return union_batches(crawls)
+
+
+def live_feed_report(spark: SparkSession, responses: DataFrame, output: str) -> DataFrame:
+    """From fetched responses to the theft report of each feed: CSV snapshot, quarantine, curated table, report.
+
+    Gives ``crawl_id`` and the columns of the theft report.  The curated table is read from the
+    CSV files; the first usable record of an id counts, and feeds never affect one another.
+    """
+    base = fresh_folder(output, "report")
+    records = export_records(feed.feed_records(responses), base)
+    feed.record_rejects(records).write.parquet(f"{base}/rejects")
+    rows = exported_records(spark, f"{base}/snapshot_csv")
+    usable = rows.withColumn("reason", feed.record_reason()).select(
+        *rows.columns, F.explode(F.filter(F.array("reason"), lambda r: r.isNull())).alias("reason")).drop("reason")
+    # An id of each feed is a key of its own while the rows are cleaned.
+    keyed = usable.withColumn("id", F.struct(F.col("crawl_id").cast("bigint").alias("crawl_id"), F.col("id").cast("bigint").alias("id")))
+    curated = cleaning.curated_incidents(keyed.withColumnRenamed("seq", "feed_offset"))
+    curated.select("id.crawl_id", "id.id", *[c for c in curated.columns if c != "id"]).write.parquet(f"{base}/curated")
+    thefts = timeseries.filter_category(spark.read.parquet(f"{base}/curated"), "primary_type", "THEFT")
+    return timeseries.rolling_report_by_group(thefts, "crawl_id")
+
+
 def all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replayed records of all crawls, without a row cap."""
     return feed.feed_records(feed_pages(spark, tables_dir))
