@@ -42,3 +42,25 @@ def test_feed_snapshot_writes_one_folder_per_crawl(spark, tmp_path):
         sub = f"{base}/crawl_id={crawl}"
         assert all(h.startswith("seq,id,case_number,date") for h in headers(sub))
         assert read_csv(spark, sub).count() == n
+
+
+def test_earlier_loads_stay_readable(spark):
+    from blotter.plans import blocks, incidents
+
+    folder = tables_dir("sf0.001")
+    for job in (incidents.raw_incident_load, blocks.csv_sink):
+        first = job(spark, folder)
+        n = first.count()
+        job(spark, folder)
+        assert first.distinct().count() > 0 and first.count() == n
+
+
+def test_coordinates_beyond_a_bound_in_any_digit_are_rejected(spark):
+    from blotter.operators.cleaning import curated_incidents, curated_rejects
+
+    rows = [(1, "90.0000000000000000001"), (2, "90.000"), (3, "-90.00000000000000000001"), (4, "89.9999999999999999999")]
+    snapshot = spark.createDataFrame(
+        [(i, i, "c", "2025-01-01T00:00:00.000", "THEFT", "1", lat, "-87.5") for i, lat in rows],
+        "feed_offset bigint, id bigint, case_number string, date string, primary_type string, district string, latitude string, longitude string")
+    assert sorted(r.id for r in curated_incidents(snapshot).collect()) == [2, 4]
+    assert sorted((r.id, r.reason) for r in curated_rejects(snapshot).collect()) == [(1, "out_of_bounds"), (3, "out_of_bounds")]

@@ -58,3 +58,24 @@ def test_a_stopped_crawl_goes_on_without_gap_or_repeat(spark, tmp_path):
 
     rest = crawl_feed(spark, made_up_feed(serves=lambda offset: offset >= 30), str(tmp_path), page_size=10, at_once=3, wait=0)
     assert ids(rest) == list(range(N))
+
+
+def test_feeds_lead_to_csv_and_a_report_of_their_own(spark, tmp_path):
+    """Two made-up feeds with the same ids: thefts in one, none in the other."""
+    import json
+
+    from blotter.plans.feed import live_crawls, live_feed_report
+
+    def feed(category):
+        def fetch(offset, limit):
+            records = [{"id": str(i), "date": f"2025-01-{1 + i % 9:02d}T00:00:00.000", "updated_on": "2025-02-01T00:00:00.000",
+                        "primary_type": category, "district": "008", "latitude": "1.5" if i else "91", "longitude": "2"} for i in range(25)]
+            return 200, json.dumps(records[offset:offset + limit])
+        return fetch
+
+    responses = live_crawls(spark, {4: feed("THEFT"), 5: feed("ARSON")}, str(tmp_path / "crawls"), {4: 10, 5: 7}, at_once=2, wait=0)
+    report = live_feed_report(spark, responses, str(tmp_path)).collect()
+    assert {(r.crawl_id, r.district) for r in report} == {(4, "8")} and sum(r.daily_count for r in report) == 24
+    (base,) = tmp_path.glob("report-*")
+    assert spark.read.parquet(f"{base}/rejects").count() == 2
+    assert spark.read.option("header", True).csv(f"{base}/snapshot_csv").count() == 50

@@ -55,3 +55,13 @@ def test_curated_scan_reads_only_needed_columns(spark):
     columns = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
     names = {c.split("#")[0] for c in columns.split(",")}
     assert names == {"id", "feed_offset", "case_number", "date", "primary_type", "district", "latitude", "longitude"}
+
+
+def test_mail_is_parsed_once(spark):
+    """Rejecting files doesn't copy the parser into the filter."""
+    from blotter.operators import email
+    from blotter.plans import mail
+
+    cleaned = email.email_chunks(email.clean_email_table(mail.parsed_emails(spark, tables_dir("sf0.001"))))
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") < 80 and plan.count("_decode(") == 1
