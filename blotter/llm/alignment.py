@@ -67,13 +67,14 @@ class PairEncoder(Encoder):
     """Gives both tokenizers' marked ids for texts that begin with a space."""
 
     marks = False  # a sentencepiece vocabulary may join a letter and a mark
+    remembered = 250_000  # a word has two lists of ids here
 
-    def __init__(self, definitions: tuple[str, bytes]):
+    def __init__(self, definitions: tuple[str, bytes], tokens: tuple[list[bytes], list[bytes]]):
         from sentencepiece import SentencePieceProcessor
 
         super().__init__(definitions[0])
         self.pieces = SentencePieceProcessor(model_proto=definitions[1])
-        self.a_tokens, self.b_tokens = byte_level_tokens(definitions[0]), piece_tokens(definitions[1])
+        self.a_tokens, self.b_tokens = tokens
         self.a_sizes, self.b_sizes = (np.array(list(map(len, t))) for t in (self.a_tokens, self.b_tokens))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
@@ -145,12 +146,13 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFr
     """
     spark = documents.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast((byte_level, pieces))
-    sizes = spark.sparkContext.broadcast([np.array(list(map(len, t))) for t in (byte_level_tokens(byte_level), piece_tokens(pieces))])
+    tokens = byte_level_tokens(byte_level), piece_tokens(pieces)
+    shared = spark.sparkContext.broadcast(((byte_level, pieces), tokens))
+    sizes = spark.sparkContext.broadcast([np.array(list(map(len, t))) for t in tokens])
 
     def align(batches):
-        encoder = PairEncoder.of(shared.value)
-        for batch in portions(batches):
+        encoder = PairEncoder.of(*shared.value)
+        for batch in portions(batches, 1 << 20):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), encoder.groups(batch.column("text"))], ["doc_id", "groups"])
 
     rows = stored(documents.select("doc_id", "text").mapInArrow(align, f"doc_id long, {GROUPS}"), "alignments")

@@ -20,7 +20,6 @@ import pyarrow.compute as pc
 # All Unicode white space, as the tokenizers' patterns see it.
 SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 ENDS = r"([A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{ff}])([,.;:!?])"  # a letter and a mark after it
-REMEMBERED = 600_000
 
 
 def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
@@ -37,6 +36,7 @@ class Encoder:
     """Encodes Arrow string arrays; special tokens' names in a text are ordinary text."""
 
     marks = True  # a mark after a letter begins a new piece
+    remembered = 600_000
     _made: dict[int, "Encoder"] = {}
 
     def __init__(self, definition: str):
@@ -48,11 +48,11 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     @classmethod
-    def of(cls, definition: str) -> "Encoder":
+    def of(cls, definition, *others) -> "Encoder":
         """One encoder per worker process and definition."""
         key = hash((cls, definition))
         if key not in cls._made:
-            cls._made[key] = cls(definition)
+            cls._made[key] = cls(definition, *others)
         return cls._made[key]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
@@ -81,7 +81,7 @@ class Encoder:
         others = [i for i in new if ids[i] is None]
         for i, found in zip(others, self._encode_others([pieces[i] for i in others])):
             ids[i] = found
-        if len(known) < REMEMBERED:  # frequent words come early
+        if len(known) < self.remembered:  # frequent words come early
             known.update((pieces[i], ids[i]) for i in new if len(pieces[i]) <= 40)
         return ids
 
