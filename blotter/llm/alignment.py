@@ -26,6 +26,7 @@ from blotter.session import ship_package
 
 FIRST, OTHER, UNLIKE, ID = 1 << 31, 1 << 30, 1 << 29, (1 << 24) - 1  # marks on a token, beside its id
 PAIRS = 1 << 21  # id pairs that one broadcast holds
+BATCH, LONG_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 500  # an aligned row takes several times its text
 GROUPS = "groups array<struct<a:array<int>,b:array<int>>>"
 
 
@@ -143,9 +144,13 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFr
     included, and ``count_sum`` adds up the counts.  Both tokenizers see the text with a
     space before it.  A null or empty text has no tokens, nor has one whose bytes
     a tokenizer changes.  Every row has a row of its own.
+
+    This lowers the session's ``spark.sql.execution.arrow.maxRecordsPerBatch`` to 500.
     """
     spark = documents.sparkSession
     ship_package(spark)
+    if int(spark.conf.get(BATCH)) > LONG_ROWS:  # stays so, as the result is read later
+        spark.conf.set(BATCH, LONG_ROWS)
     tokens = byte_level_tokens(byte_level), piece_tokens(pieces)
     shared = spark.sparkContext.broadcast(((byte_level, pieces), tokens))
     sizes = spark.sparkContext.broadcast([np.array(list(map(len, t))) for t in tokens])
