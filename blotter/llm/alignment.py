@@ -26,7 +26,7 @@ from blotter.session import ship_package
 
 FIRST, OTHER, UNLIKE, ID = 1 << 31, 1 << 30, 1 << 29, (1 << 24) - 1  # marks on a token, beside its id
 PAIRS = 1 << 21  # id pairs that one broadcast holds
-BATCH, LONG_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 500  # an aligned row takes several times its text
+SCORES = ("n_best", "count_sum")
 GROUPS = "groups array<struct<a:array<int>,b:array<int>>>"
 
 
@@ -104,35 +104,44 @@ class PairEncoder(Encoder):
     def _encode_others(self, texts: list[str]) -> Iterator[bytes]:
         return (self._encode_words([t])[0] if t else b"" for t in texts)
 
-    def groups(self, texts: pa.Array) -> pa.Array:
-        """The token groups of each text, with a space before it; none for a null or empty one, or if bytes differ."""
+    def marked(self, texts: pa.Array) -> pa.Array:
+        """Both sides' marked ids of each text, with a space before it; none for a null or empty one, or if bytes differ."""
         texts = texts.cast(pa.large_string()).fill_null("")
         texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string())))
         found, offsets = self.flat(texts)
         owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
         kept = ~np.isin(owner, owner[found & np.uint32(UNLIKE) != 0])
-        found, owner = found[kept], owner[kept]
+        stops = 4 * np.searchsorted(owner[kept], np.arange(len(texts) + 1))
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(stops.astype(np.int32)), pa.py_buffer(found[kept])])
+
+
+class Marked:
+    """The marked ids of many texts, one side at a time."""
+
+    def __init__(self, texts: pa.Array):
+        self.rows = len(texts)
+        lengths = pc.binary_length(texts).to_numpy() // 4
+        found = np.frombuffer(b"".join(texts.to_pylist()), np.uint32)
+        owner, other = np.repeat(np.arange(self.rows), lengths), found & np.uint32(OTHER) != 0
+        self.sides = [(found[own], owner[own]) for own in (~other, other)]
+
+    def groups(self) -> pa.Array:
+        """Each text's groups of ids."""
         lists = []
-        for side in (0, OTHER):
-            own = found & np.uint32(OTHER) == side
-            tokens = found[own]
+        for tokens, owner in self.sides:
             first = np.flatnonzero(tokens & np.uint32(FIRST))
             lists.append(pa.ListArray.from_arrays(np.append(first, len(tokens)).astype(np.int32), (tokens & np.uint32(ID)).astype(np.int32)))
-            group_owner = owner[own][first]
-        stops = np.searchsorted(group_owner, np.arange(len(texts) + 1)).astype(np.int32)
+            stops = np.searchsorted(owner[first], np.arange(self.rows + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(stops, pa.StructArray.from_arrays(lists, ["a", "b"]))
 
-
-def linked_ids(groups: pa.Array, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The id pair of every two tokens that overlap, as ``a << 32 | b``, and the row each belongs to."""
-    pairs = groups.flatten()
-    a, b = (pairs.field(side).flatten().to_numpy() for side in "ab")
-    a_ends, b_ends = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
-    ends = np.union1d(a_ends, b_ends)  # between two neighbouring ends lies one overlap
-    at = np.searchsorted(a_ends, ends)
-    tokens = np.concatenate([[0], np.cumsum(pairs.field("a").value_lengths().to_numpy())])  # before each group
-    rows = np.concatenate([[0], np.cumsum(groups.value_lengths().to_numpy())])
-    return a[at].astype(np.int64) << 32 | b[np.searchsorted(b_ends, ends)], np.searchsorted(tokens[rows[1:]], at, "right")
+    def links(self, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The id pair of every two tokens that overlap, as ``a << 32 | b``, and the row each belongs to."""
+        (a, owner), (b, _) = self.sides
+        a, b = a & np.uint32(ID), b & np.uint32(ID)
+        a_ends, b_ends = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
+        ends = np.union1d(a_ends, b_ends)  # between two neighbouring ends lies one overlap
+        at = np.searchsorted(a_ends, ends)
+        return a[at].astype(np.int64) << 32 | b[np.searchsorted(b_ends, ends)], owner[at]
 
 
 def align_tokens(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
@@ -145,12 +154,10 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFr
     space before it.  A null or empty text has no tokens, nor has one whose bytes
     a tokenizer changes.  Every row has a row of its own.
 
-    This lowers the session's ``spark.sql.execution.arrow.maxRecordsPerBatch`` to 500.
+    Between the passes an aligned text is stored as four bytes a token.
     """
     spark = documents.sparkSession
     ship_package(spark)
-    if int(spark.conf.get(BATCH)) > LONG_ROWS:  # stays so, as the result is read later
-        spark.conf.set(BATCH, LONG_ROWS)
     tokens = byte_level_tokens(byte_level), piece_tokens(pieces)
     shared = spark.sparkContext.broadcast(((byte_level, pieces), tokens))
     sizes = spark.sparkContext.broadcast([np.array(list(map(len, t))) for t in tokens])
@@ -158,46 +165,56 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFr
     def align(batches):
         encoder = PairEncoder.of(*shared.value)
         for batch in portions(batches, 1 << 20):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), encoder.groups(batch.column("text"))], ["doc_id", "groups"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), encoder.marked(batch.column("text"))], ["doc_id", "tokens"])
 
-    rows = stored(documents.select("doc_id", "text").mapInArrow(align, f"doc_id long, {GROUPS}"), "alignments")
+    rows = stored(documents.select("doc_id", "text").mapInArrow(align, "doc_id long, tokens binary"), "alignments")
 
     def count(batches):
         for batch in small(batches):
-            pair, times = np.unique(linked_ids(batch.column("groups"), *sizes.value)[0], return_counts=True)
+            pair, times = np.unique(Marked(batch.column("tokens")).links(*sizes.value)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(times)], ["pair", "times"])
 
-    counts = stored(rows.select("groups").mapInArrow(count, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times")),
+    counts = stored(rows.select("tokens").mapInArrow(count, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times")),
                     "pair-counts")
     second = F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)).alias("b")
     most = counts.groupBy(second).agg(F.max("times").alias("most"))
     judged = counts.withColumn("b", second).join(most, "b").select("pair", "times", (F.col("times") == F.col("most")).alias("best"))
     portions_of_pairs = counts.count() // PAIRS + 1
 
-    def add(part):
+    def add(part, last):
         def score(batches):
             pair, times, best = part.value
             for batch in small(batches):
-                found, row = linked_ids(batch.column("groups"), *sizes.value)
+                marked = Marked(batch.column("tokens"))
+                found, row = marked.links(*sizes.value)
                 at = np.minimum(np.searchsorted(pair, found), max(len(pair) - 1, 0))
                 known = pair[at] == found if len(pair) else np.zeros(len(found), bool)
                 at, row = at[known], row[known]
                 sums = [np.bincount(row, best[at], batch.num_rows).astype(np.int64), np.zeros(batch.num_rows, np.int64)]
                 np.add.at(sums[1], row, times[at])
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:2], *(pc.add(batch.column(c), pa.array(s)) for c, s in zip(("n_best", "count_sum"), sums))],
-                    batch.schema.names)
+                    [batch.column("doc_id"), marked.groups() if last else batch.column("tokens"),
+                     *(pc.add(batch.column(c), pa.array(s)) for c, s in zip(SCORES, sums))],
+                    ["doc_id", "groups" if last else "tokens", *SCORES])
         return score
 
-    rows = rows.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
+    rows = rows.withColumns({c: F.lit(0).cast("long") for c in SCORES})
     for i in range(portions_of_pairs):  # each broadcast has a bounded size, however many pairs there are
         table = judged.where(F.pmod(F.xxhash64("pair"), F.lit(portions_of_pairs)) == i).toArrow().sort_by("pair")
         part = spark.sparkContext.broadcast([table[c].to_numpy() for c in ("pair", "times", "best")])
-        rows = (stored(rows, "scored") if i else rows).mapInArrow(add(part), f"doc_id long, {GROUPS}, n_best long, count_sum long")
+        last = i == portions_of_pairs - 1
+        rows = (stored(rows, "scored") if i else rows).mapInArrow(
+            add(part, last), f"doc_id long, {GROUPS if last else 'tokens binary'}, n_best long, count_sum long")
     return rows
 
 
-def small(batches, rows: int = 64) -> Iterator[pa.RecordBatch]:
+def small(batches, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with about ``size`` bytes of tokens; a longer text comes alone."""
     for batch in batches:
-        for i in range(0, batch.num_rows, rows):
-            yield batch.slice(i, rows)
+        total = np.cumsum(pc.binary_length(batch.column("tokens")).to_numpy())
+        first = 0
+        while first < batch.num_rows:
+            before = total[first - 1] if first else 0
+            last = max(int(np.searchsorted(total, before + size, "right")), first + 1)
+            yield batch.slice(first, last - first)
+            first = last
