@@ -11,7 +11,9 @@ overlap say which token of one vocabulary stands best for one of the other.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from blotter.llm.words import portions
 from blotter.session import ship_package
 
 FIRST, OTHER, UNLIKE, ID = 1 << 31, 1 << 30, 1 << 29, (1 << 24) - 1  # marks on a token, beside its id
+IDS = 1 << 17  # more than either vocabulary has
 PAIRS = 1 << 21  # id pairs that one broadcast holds
 SCORES = ("n_best", "count_sum")
 GROUPS = "groups array<struct<a:array<int>,b:array<int>>>"
@@ -121,6 +124,7 @@ class Marked:
     def __init__(self, texts: pa.Array):
         self.rows = len(texts)
         lengths = pc.binary_length(texts).to_numpy() // 4
+        self.stops = np.concatenate([[0], np.cumsum(lengths)])
         found = np.frombuffer(b"".join(texts.to_pylist()), np.uint32)
         owner, other = np.repeat(np.arange(self.rows), lengths), found & np.uint32(OTHER) != 0
         self.sides = [(found[own], owner[own]) for own in (~other, other)]
@@ -139,22 +143,43 @@ class Marked:
         (a, owner), (b, _) = self.sides
         a, b = a & np.uint32(ID), b & np.uint32(ID)
         a_ends, b_ends = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
-        ends = np.union1d(a_ends, b_ends)  # between two neighbouring ends lies one overlap
-        at = np.searchsorted(a_ends, ends)
-        return a[at].astype(np.int64) << 32 | b[np.searchsorted(b_ends, ends)], owner[at]
+        ending = np.zeros(int(a_ends[-1]) + 1 if len(a) else 0, np.uint8)  # by byte: 1 where a token of the first side ends, 2 of the other
+        ending[a_ends] = 1
+        ending[b_ends] |= 2
+        ends = ending[np.flatnonzero(ending)]  # between two neighbouring ends lies one overlap
+        a_at, b_at = (np.cumsum(here) - here for here in (ends & 1, ends >> 1))
+        return a[a_at].astype(np.int64) << 32 | b[b_at], owner[a_at]
+
+    def digests(self) -> list[str]:
+        """The SHA-256 of each text's groups as ``a1,a2|b1;a3|b2``; an empty string without tokens."""
+        a, b = (tokens for tokens, _ in self.sides)
+        a_first, b_first = (tokens & np.uint32(FIRST) != 0 for tokens in (a, b))
+        a_starts, b_starts = np.append(np.flatnonzero(a_first), len(a)), np.flatnonzero(b_first)
+        codes = np.empty(len(a) + len(b), np.int64)  # a group's first side comes before its second
+        codes[np.arange(len(a)) + b_starts[np.cumsum(a_first) - 1]] = (a & np.uint32(ID)) + np.where(a_first, IDS, 0)
+        codes[np.arange(len(b)) + a_starts[np.cumsum(b_first)]] = (b & np.uint32(ID)) + np.where(b_first, 2 * IDS, 0)
+        _, offsets, data = written_ids().take(pa.array(codes)).buffers()
+        stops = np.frombuffer(offsets, np.int64)[self.stops].tolist() if len(codes) else [0] * (self.rows + 1)
+        data = memoryview(data or b"")
+        return [hashlib.sha256(data[i + 1:j]).hexdigest() if i < j else "" for i, j in zip(stops, stops[1:])]
+
+
+@cache
+def written_ids() -> pa.Array:
+    """Every id in decimal after a comma, then after a semicolon, then after a bar."""
+    return pa.array([f"{mark}{i}" for mark in ",;|" for i in range(IDS)], pa.large_string())
 
 
 def align_tokens(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
-    """Align every whole text's tokens: ``doc_id, groups, n_best, count_sum``.
+    """Align every whole text's tokens: ``doc_id, tokens, n_best, count_sum``.
 
-    ``groups`` lists the ids of both vocabularies, group by group.  A link is two overlapping
+    ``tokens`` holds the ids of both vocabularies, each with a mark if it begins a group, in
+    four bytes a token; :func:`token_groups` and :func:`describe_groups` read it.  A link is two overlapping
     tokens, and its count is how often its two ids are linked in all documents.  ``n_best``
     is how many of a document's links have the highest count that their second id has, ties
     included, and ``count_sum`` adds up the counts.  Both tokenizers see the text with a
     space before it.  A null or empty text has no tokens, nor has one whose bytes
     a tokenizer changes.  Every row has a row of its own.
-
-    Between the passes an aligned text is stored as four bytes a token.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -181,34 +206,54 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFr
     judged = counts.withColumn("b", second).join(most, "b").select("pair", "times", (F.col("times") == F.col("most")).alias("best"))
     portions_of_pairs = counts.count() // PAIRS + 1
 
-    def add(part, last):
+    def add(part):
         def score(batches):
             pair, times, best = part.value
             for batch in small(batches):
-                marked = Marked(batch.column("tokens"))
-                found, row = marked.links(*sizes.value)
+                found, row = Marked(batch.column("tokens")).links(*sizes.value)
                 at = np.minimum(np.searchsorted(pair, found), max(len(pair) - 1, 0))
                 known = pair[at] == found if len(pair) else np.zeros(len(found), bool)
-                at, row = at[known], row[known]
-                sums = [np.bincount(row, best[at], batch.num_rows).astype(np.int64), np.zeros(batch.num_rows, np.int64)]
-                np.add.at(sums[1], row, times[at])
+                at, stops = at[known], np.searchsorted(row[known], np.arange(batch.num_rows + 1))
+                sums = [np.diff(np.append(0, np.cumsum(values[at]))[stops]) for values in (best, times)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), marked.groups() if last else batch.column("tokens"),
-                     *(pc.add(batch.column(c), pa.array(s)) for c, s in zip(SCORES, sums))],
-                    ["doc_id", "groups" if last else "tokens", *SCORES])
+                    [*batch.columns[:2], *(pc.add(batch.column(c), pa.array(s)) for c, s in zip(SCORES, sums))], batch.schema.names)
         return score
 
     rows = rows.withColumns({c: F.lit(0).cast("long") for c in SCORES})
     for i in range(portions_of_pairs):  # each broadcast has a bounded size, however many pairs there are
         table = judged.where(F.pmod(F.xxhash64("pair"), F.lit(portions_of_pairs)) == i).toArrow().sort_by("pair")
         part = spark.sparkContext.broadcast([table[c].to_numpy() for c in ("pair", "times", "best")])
-        last = i == portions_of_pairs - 1
-        rows = (stored(rows, "scored") if i else rows).mapInArrow(
-            add(part, last), f"doc_id long, {GROUPS if last else 'tokens binary'}, n_best long, count_sum long")
+        rows = (stored(rows, "scored") if i else rows).mapInArrow(add(part), "doc_id long, tokens binary, n_best long, count_sum long")
     return rows
 
 
-def small(batches, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def token_groups(aligned: DataFrame) -> DataFrame:
+    """Aligned rows with ``groups``, the ids of both vocabularies group by group, for ``tokens``."""
+    def read(batches):
+        for batch in small(batches):
+            groups = Marked(batch.column("tokens")).groups()
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), groups, *map(batch.column, SCORES)], ["doc_id", "groups", *SCORES])
+
+    return aligned.mapInArrow(read, f"doc_id long, {GROUPS}, n_best long, count_sum long")
+
+
+def describe_groups(aligned: DataFrame) -> DataFrame:
+    """Aligned rows with the numbers of tokens, groups and links, and a digest of the groups, for ``tokens``."""
+    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", *SCORES, "groups_sha256"]
+
+    def read(batches):
+        for batch in small(batches):
+            marked = Marked(batch.column("tokens"))
+            (a, owner), (_, other) = marked.sides
+            n_a, n_b, n_groups = (np.bincount(rows, minlength=marked.rows) for rows in (owner, other, owner[a & np.uint32(FIRST) != 0]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *map(pa.array, (n_a, n_b, n_groups, n_a + n_b - n_groups)),
+                 *map(batch.column, SCORES), pa.array(marked.digests(), pa.string())], names)
+
+    return aligned.mapInArrow(read, ", ".join(f"{n} long" for n in names[:-1]) + ", groups_sha256 string")
+
+
+def small(batches, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with about ``size`` bytes of tokens; a longer text comes alone."""
     for batch in batches:
         total = np.cumsum(pc.binary_length(batch.column("tokens")).to_numpy())

@@ -83,13 +83,8 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
 
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sizes, links and a digest of each document's tokens in two vocabularies, side by side."""
-    found = alignment.align_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
-                                   tokenizer_bytes("piece_bpe_32k.model"))
-    n_a, n_b = (F.size(F.flatten(f"groups.{side}")).cast("long") for side in "ab")
-    written = F.transform("groups", lambda g: F.concat_ws("|", *[F.concat_ws(",", g[s].cast("array<string>")) for s in "ab"]))
-    digest = F.when(F.size("groups") > 0, F.sha2(F.array_join(written, ";"), 256)).otherwise("")
-    return found.select("doc_id", n_a.alias("n_a"), n_b.alias("n_b"), F.size("groups").cast("long").alias("n_groups"),
-                        (n_a + n_b - F.size("groups")).alias("n_links"), "n_best", "count_sum", digest.alias("groups_sha256"))
+    return alignment.describe_groups(alignment.align_tokens(
+        read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_bytes("piece_bpe_32k.model")))
 
 
 def documents_sharing_most_shingles(spark: SparkSession, tables_dir: str) -> DataFrame:

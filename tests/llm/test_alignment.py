@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 
 import sentencepiece
@@ -48,10 +49,17 @@ def test_groups_and_counts_match_a_plain_walk(spark, monkeypatch):
     documents = spark.createDataFrame([*enumerate(TEXTS)], "doc_id long, text string").repartition(3)
     for pairs in (alignment.PAIRS, 20):  # one table of counts, then several
         monkeypatch.setattr(alignment, "PAIRS", pairs)
-        got = {r.doc_id: r for r in alignment.align_tokens(documents, definition, model).collect()}
+        aligned = alignment.align_tokens(documents, definition, model)
+        got = {r.doc_id: r for r in alignment.token_groups(aligned).collect()}
+        described = {r.doc_id: r for r in alignment.describe_groups(aligned).collect()}
         for i, (groups, links) in enumerate(want):
             assert [(g.a, g.b) for g in got[i].groups] == groups, TEXTS[i]
             assert got[i].n_best == sum(counts[link] == best[link[1]] for link in links)
             assert got[i].count_sum == sum(counts[link] for link in links)
+            written = ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
+            assert described[i].asDict() == {
+                "doc_id": i, "n_a": sum(len(a) for a, _ in groups), "n_b": sum(len(b) for _, b in groups), "n_groups": len(groups),
+                "n_links": len(links), "n_best": got[i].n_best, "count_sum": got[i].count_sum,
+                "groups_sha256": hashlib.sha256(written.encode()).hexdigest() if groups else ""}
     assert sum(bool(g) for g, _ in want) >= 9
-    assert alignment.align_tokens(documents.limit(0), definition, model).collect() == []
+    assert alignment.describe_groups(alignment.align_tokens(documents.limit(0), definition, model)).collect() == []
