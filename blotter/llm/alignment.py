@@ -85,7 +85,7 @@ class PairEncoder(Encoder):
         text = "".join(words)
         data = text.encode()
         a = self.tokenizer.encode(text, add_special_tokens=False)
-        b = self.pieces.encode(text[1:], return_type="proto").pieces  # the library adds the space
+        b = list(self.pieces.encode(text[1:], return_type="proto").pieces)  # the library adds the space
         a_ids, b_ids = a.ids, [p.id for p in b]
         if any(b"".join(map(tokens.__getitem__, ids)) != data for tokens, ids in ((self.a_tokens, a_ids), (self.b_tokens, b_ids))):
             if len(words) > 1:
@@ -95,10 +95,12 @@ class PairEncoder(Encoder):
         a_ids, b_ids = np.array(a_ids, np.uint32), np.array(b_ids, np.uint32)
         a_ends = token_ends(characters[[stop for _, stop in a.offsets]], self.a_sizes[a_ids])
         b_ends = token_ends(np.array([p.end for p in b]) + 1, self.b_sizes[b_ids])
-        cuts = np.append(np.intersect1d(a_ends, b_ends, assume_unique=True), 0)
-        marked = [ids | np.where(np.isin(np.append(0, ends[:-1]), cuts), np.uint32(FIRST), np.uint32(0)) | np.uint32(side)
-                  for ids, ends, side in ((a_ids, a_ends, 0), (b_ids, b_ends, OTHER))]
-        word = np.searchsorted(np.cumsum([len(w.encode()) for w in words]), np.concatenate([a_ends, b_ends]))
+        ending = np.zeros((2, len(data) + 1), bool)
+        ending[0, a_ends] = ending[1, b_ends] = ending[:, 0] = True
+        first = np.where(ending[0] & ending[1], np.uint32(FIRST), np.uint32(0))  # on a token that begins where both sides have an end
+        marked = [ids | first[np.append(0, ends[:-1])] | np.uint32(side) for ids, ends, side in ((a_ids, a_ends, 0), (b_ids, b_ends, OTHER))]
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) if len(data) == len(text) else [len(w.encode()) for w in words]
+        word = np.searchsorted(np.cumsum(sizes), np.concatenate([a_ends, b_ends]))
         order = np.argsort(word, kind="stable")
         stops = (4 * np.searchsorted(word[order], np.arange(len(words) + 1))).tolist()
         found = np.concatenate(marked)[order].tobytes()
