@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from blotter.operators import cleaning, forecast, layout, profile, ranking, series, timeseries
 from blotter.session import database_name, fresh_folder, workspace
 from blotter.sources.catalog import ensure_database, reload_table, replace_table
-from blotter.sources.tables import is_complete, read_table, version_of
+from blotter.sources.tables import finished_copy, read_table, version_of
 
 log = logging.getLogger(__name__)
 
@@ -278,9 +278,14 @@ def district_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- layouts -------------------------------------------------------------------
 
 def _layout(spark: SparkSession, tables_dir: str, name: str, write: Callable[[DataFrame, str], None]) -> str:
-    """Folder of a layout of the curated incidents, written once for each state of the snapshot."""
-    path = f"{workspace(spark, tables_dir)}/{name}/{version_of(snapshot(spark, tables_dir))}"
-    if not is_complete(spark, path):
+    """Folder of a layout of the curated incidents, written once for each state of the snapshot.
+
+    Jobs that start before the first copy is finished each write their own.
+    """
+    folder = f"{workspace(spark, tables_dir)}/{name}/{version_of(snapshot(spark, tables_dir))}"
+    path = finished_copy(spark, folder)
+    if path is None:
+        path = fresh_folder(folder, "copy")
         write(curated_rows(spark, tables_dir), path)
     return path
 

@@ -18,12 +18,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a table whose writer finished.
 
-    Spark marks that with an empty file; a write that was interrupted has none.
+    Spark marks that with an empty file; a write that was interrupted, or still runs, has none.
     """
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
+def finished_copy(spark: SparkSession, folder: str) -> str | None:
+    """The path of a complete table directly under ``folder``, if there is one."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    return min((f.getPath().getParent().toString() for f in found or []), default=None)
+
+
 def version_of(table: DataFrame) -> str:
     """A digest of the files under ``table``: it changes when they do.  No column is read."""
     files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 from blotter.plans import incidents
@@ -70,3 +71,12 @@ def test_raw_load_keeps_every_row_and_counts_repeats(spark):
     assert dict(raw.dtypes)["date"] == "timestamp_ntz"
     n_dup = snap.count() - snap.select("id").distinct().count()
     assert incidents.raw_duplicates(spark, folder) == n_dup
+
+
+def test_jobs_that_store_one_layout_at_once_do_not_disturb_each_other(spark):
+    folder = tables_dir(FOLDER)
+    want = incidents.curated_rows(spark, folder).count()
+    with ThreadPoolExecutor(3) as pool:
+        stored = list(pool.map(lambda _: incidents.incidents_geo_cells(spark, folder, "0.05"), range(3)))
+    assert [rows.count() for rows in stored] == [want] * 3
+    assert incidents.incidents_geo_cells(spark, folder, "0.05").inputFiles() in [rows.inputFiles() for rows in stored]
