@@ -226,20 +226,44 @@ def latest_versions(versions: DataFrame, key: str = "id") -> DataFrame:
 STATE_COLUMNS = ["case_number", "occurrence_date", "primary_type", "district", "latitude", "longitude"]
 
 
-def version_history(versions: DataFrame) -> DataFrame:
-    """Each id's states in time: ``id``, the state columns, ``valid_from`` and ``valid_to`` (null: still valid).
+def mark_latest(versions: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each version once, with ``latest``: whether it is its id's current one.
+
+    Records at or past their crawl's stop (``crawl_id, stop_offset``) stay, but never count: a
+    page can arrive before the empty page that ends its crawl.
+    """
+    order = F.struct(*VERSION_ORDER)
+    counts = F.col("stop_offset").isNull() | (F.col("seq") < F.col("stop_offset"))
+    rows = (versions.dropDuplicates(["id", *VERSION_ORDER]).join(stops, "crawl_id", "left")
+            .withColumn("place", F.when(counts, order)).drop("stop_offset"))
+    best = rows.groupBy("id").agg(F.max("place").alias("best"))
+    return rows.join(best, "id").withColumn(
+        "latest", F.col("place").isNotNull() & F.col("place").eqNullSafe(F.col("best"))).select(*versions.columns, "latest")
+
+
+def mark_changes(versions: DataFrame) -> DataFrame:
+    """One version per id and ``updated_on``, the last in version order, with ``changed`` and ``valid_to``.
 
-    Of several versions with one ``updated_on`` the last in version order counts, and a version that changes
-    no state column is left out.  Versions meet per id only after that grouped maximum.
+    ``changed`` is false where no state column differs from the id's version before; ``valid_to`` is
+    the time of its next change, null without one.  Versions meet per id only after a grouped maximum.
     """
     one = (versions.groupBy("id", "updated_on")
-           .agg(F.max(F.struct(*VERSION_ORDER[1:], *STATE_COLUMNS)).alias("v"))
-           .select("id", "updated_on", F.struct(*[f"v.{c}" for c in STATE_COLUMNS]).alias("state")))
+           .agg(F.max(F.struct(*VERSION_ORDER[1:], *STATE_COLUMNS)).alias("v")).select("id", "updated_on", "v.*"))
+    state = F.struct(*STATE_COLUMNS)
     in_time = Window.partitionBy("id").orderBy("updated_on")
-    changes = (one.withColumn("before", F.lag("state").over(in_time))
-               .where(F.col("before").isNull() | ~F.col("state").eqNullSafe(F.col("before"))))
-    return changes.select("id", "state.*", F.col("updated_on").alias("valid_from"),
-                          F.lead("updated_on").over(in_time).alias("valid_to"))
+    back = Window.partitionBy("id").orderBy(F.desc("updated_on")).rowsBetween(Window.unboundedPreceding, -1)
+    return (one.withColumn("changed", ~state.eqNullSafe(F.lag(state).over(in_time)))
+            .withColumn("valid_to", F.min(F.when(F.col("changed"), F.col("updated_on"))).over(back)))
+
+
+def states(marked: DataFrame) -> DataFrame:
+    """The changes among versions marked by :func:`mark_changes`, as periods."""
+    return marked.where("changed").select("id", *STATE_COLUMNS, F.col("updated_on").alias("valid_from"), "valid_to")
+
+
+def version_history(versions: DataFrame) -> DataFrame:
+    """Each id's states in time: ``id``, the state columns, ``valid_from`` and ``valid_to`` (null: still valid)."""
+    return states(mark_changes(versions))
 
 
 def revisions(snapshot: DataFrame, records: DataFrame) -> DataFrame:

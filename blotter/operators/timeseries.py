@@ -178,11 +178,23 @@ def _grouped_report(df: DataFrame, group_col: str, ts_col: str, key: str, id_col
     per_day = df.groupBy(group_col, F.to_date(ts_col).alias("crime_date"), key).agg(
         F.count(id_col).alias("daily_count")
     )
+    return _report_from_days(per_day, group_col, key, rows, report_days, lookback_days, spine, null_safe)
+
+
+def _report_from_days(per_day: DataFrame, group_col: str, key: str, rows: int = 7, report_days: int = 30,
+                      lookback_days: int = 36, spine: str = "observed", null_safe: bool = False) -> DataFrame:
     counts = trailing_days(with_anchor(per_day, group_col), "crime_date", F.col("anchor"),
                            lookback_days, inclusive=True)
     return _report_from_counts(counts, [group_col], key, rows, report_days, lookback_days, spine, null_safe)
 
 
+def rolling_report_from_days(days: DataFrame, category: str = "THEFT") -> DataFrame:
+    """:func:`rolling_report` from kept counts: ``primary_type, crime_date, district, daily_count``."""
+    per_day = (filter_category(days, "primary_type", category).groupBy("crime_date", "district")
+               .agg(F.sum("daily_count").alias("daily_count")).withColumn("_group", F.lit(category)))
+    return sort_report(_report_from_days(per_day, "_group", "district").drop("_group"), [])
+
+
 def rolling_report_by_group(
     df: DataFrame,
     group_col: str = "category",

@@ -16,6 +16,7 @@ from blotter.sources.catalog import reload_table, replace_table
 from blotter.sources.csv import read_csv, write_csv
 from blotter.sources.paged_feed import Fetch, crawl_feed
 from blotter.sources.tables import read_table, union_batches
+from blotter.sources.versions import VersionTable
 
 log = logging.getLogger(__name__)
 
@@ -118,18 +119,30 @@ def incident_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def open_history(spark: SparkSession, folder: str) -> VersionTable:
+    """The stored history of incidents under ``folder``; ``create`` starts it, :func:`add_crawls` extends it."""
+    return VersionTable(spark, folder, feed.mark_changes)
+
+
+def add_crawls(history: VersionTable, pages: DataFrame, rank: int = 1) -> None:
+    """Put whole crawls into the history: only the id ranges that they hold are read and written.
+
+    Crawls can come in any order, and again.  At the same time of update a version of higher ``rank`` counts.
+    """
+    history.merge(feed.feed_versions(feed.feed_records(pages)).withColumn("from_feed", F.lit(rank)))
+
+
 def incident_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store every incident's states over all crawls, later ones included.
+    """Store every incident's states, then add the feed's crawls and the later ones.
 
     The curated table as it stood at time T is the rows with ``valid_from <= T`` and ``valid_to`` null or after T.
     """
+    history = open_history(spark, fresh_folder(workspace(spark, tables_dir), "incident_history"))
     curated = cleaning.curated_incidents(snapshot(spark, tables_dir), extra=("updated_on",))
-    later = feed.feed_versions(feed.feed_records(read_table(spark, tables_dir, RECRAWLS)))
-    versions = (feed.snapshot_versions(curated)
-                .unionByName(feed.feed_versions(all_records(spark, tables_dir)))
-                .unionByName(later.withColumn("from_feed", F.lit(2))))
-    return replace_table(feed.version_history(versions), f"{_db(spark, tables_dir)}.incident_history",
-                         fresh_folder(workspace(spark, tables_dir), "incident_history"))
+    history.create(feed.snapshot_versions(curated))
+    add_crawls(history, feed_pages(spark, tables_dir))
+    add_crawls(history, read_table(spark, tables_dir, RECRAWLS), rank=2)
+    return feed.states(history.rows())
 
 
 def exported_records(spark: SparkSession, csv_path: str) -> DataFrame:

@@ -58,8 +58,8 @@ def feed_stream_upsert(spark: SparkSession, tables_dir: str, state_dir: str | No
 
 
 def refresh_report(stream: FeedUpsertStream, batch_id: int) -> None:
-    """Replace the stored theft report with one computed from the current table."""
-    report = timeseries.rolling_report(stream.table())
+    """Replace the stored theft report with one from the stream's daily counts; no incident is read."""
+    report = timeseries.rolling_report_from_days(stream.daily_counts(batch_id))
     report.write.mode("overwrite").parquet(f"{stream.state_dir}/report")
 
 

@@ -1,25 +1,19 @@
 """Apply feed responses to the incident table as they arrive.
 
-Layout of one stream's state folder:
-
-* ``table/bucket=<b>``: the current incident table, split into id ranges of
-  ``bucket_width`` ids (``bucket = floor(id / bucket_width)``).  A micro-batch
-  rewrites only the buckets its records touch (copy-on-write with dynamic
-  partition overwrite), so a batch costs the size of those buckets, not of
-  the table.  Ids grow with time and the feed revises recent incidents, so a
-  batch touches few, recent buckets; each holds at most ``bucket_width`` rows;
-* ``layout``: the bucket width chosen on the first run, reused on restarts;
+One stream's state folder holds, besides the :class:`~blotter.sources.versions.VersionTable`
+of all incident versions (``table``, ``layout``):
+
 * ``stops/batch_id=<n>``: the first empty page offset of each crawl seen in a
-  batch; pages at or beyond a crawl's stop are ignored, as in replay;
-* ``staged/batch_id=<n>``: the merged rows of a batch's buckets, written before
-  the table changes.  A batch replayed after a failure reuses its staged rows,
-  so a crash between staging and publishing neither loses rows nor applies
-  a page twice;
+  batch.  Records at or beyond their crawl's stop don't count, as in replay.  A page
+  may arrive before the stop that rules it out: its versions are stored like any others,
+  and the batch that brings the stop marks them, and what they had replaced, anew;
+* ``staged/batch_id=<n>``: the touched parts of the table as a batch leaves them;
+* ``daily_counts/batch_id=<n>``: current incidents per category, day and district after a
+  batch, from the counts before it and the touched parts only.  It is written last before
+  the table changes, so a batch replayed after a failure either starts anew from
+  an unchanged table or only publishes what it had staged;
 * ``checkpoint``: the stream's offset and commit logs (which responses were
   consumed).
-
-Merging is idempotent (latest version per id, ties broken by the same
-order keys), so replaying a batch gives the same table.
 """
 
 from __future__ import annotations
@@ -30,93 +24,70 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators import feed
 from blotter.operators.cleaning import CURATED_COLUMNS, CURATED_MAX_LENGTHS
-from blotter.session import checkpoint_root
 from blotter.sources.catalog import validate_rows
 from blotter.sources.tables import is_complete
+from blotter.sources.versions import VersionTable
 
-ORDER_KEYS = ["from_feed", "crawl_id", "seq"]
-TABLE_COLUMNS = [*CURATED_COLUMNS, "updated_on"]
-
-
-def id_bucket(id_col: str = "id", width: int = 100_000):
-    """Bucket of an id range: ``floor(id / width)``."""
-    return F.floor(F.col(id_col) / F.lit(width)).cast("bigint")
+DAY = ["primary_type", "crime_date", "district"]
 
 
 class FeedUpsertStream:
-    """A restartable stream that merges feed responses into a bucketed incident table."""
+    """A restartable stream that merges feed responses into the incident table."""
 
     def __init__(self, spark: SparkSession, state_dir: str, bucket_width: int = 100_000, on_batch=None):
-        checkpoint_root(spark)
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.on_batch = on_batch
-        layout = f"{self.state_dir}/layout"
-        if is_complete(spark, layout):
-            bucket_width = spark.read.parquet(layout).first()["bucket_width"]
-        self.bucket_width = int(bucket_width)
-
-    @property
-    def table_path(self) -> str:
-        return f"{self.state_dir}/table"
+        self.versions = VersionTable(spark, self.state_dir, lambda v: feed.mark_latest(v, self._stops()), bucket_width)
 
     def initialize(self, versions: DataFrame) -> None:
         """Store the starting table (once; a restart keeps the table it finds)."""
-        if is_complete(self.spark, self.table_path):
+        if is_complete(self.spark, self._of_batch("daily_counts", -1)):
             return
-        self.spark.createDataFrame([(self.bucket_width,)], "bucket_width bigint") \
-            .write.mode("overwrite").parquet(f"{self.state_dir}/layout")
-        start = self._with_order_keys(versions).withColumn("bucket", self._bucket())
-        # Range partitioning by id gives each task a contiguous id range, so it
-        # writes files for few buckets.
-        start.repartitionByRange("id").write.mode("overwrite").partitionBy("bucket").parquet(self.table_path)
-
-    def _bucket(self):
-        return id_bucket(width=self.bucket_width)
-
-    def _with_order_keys(self, versions: DataFrame) -> DataFrame:
-        """Latest version per id with its order keys kept for later merges."""
-        payload = [c for c in versions.columns if c not in ("id", "updated_on", *ORDER_KEYS)]
-        best = versions.groupBy("id").agg(F.max(F.struct("updated_on", *ORDER_KEYS, *payload)).alias("v"))
-        return best.select("id", *[f"v.{c}" for c in payload], "v.updated_on", *[f"v.{c}" for c in ORDER_KEYS])
+        self.spark.createDataFrame([], "crawl_id bigint, stop_offset bigint") \
+            .write.mode("overwrite").parquet(self._of_batch("stops", -1))
+        self.versions.create(versions)
+        self._per_day(self.versions.rows(), 1).write.mode("overwrite").parquet(self._of_batch("daily_counts", -1))
+
+    def _of_batch(self, name: str, batch_id: int) -> str:
+        return f"{self.state_dir}/{name}/batch_id={batch_id}"
 
     def table(self) -> DataFrame:
         """The current table with the curated columns plus ``updated_on``."""
-        return self.spark.read.parquet(self.table_path).select(*TABLE_COLUMNS)
+        return self.versions.rows().where("latest").select(*CURATED_COLUMNS, "updated_on")
+
+    def daily_counts(self, batch_id: int) -> DataFrame:
+        """Current incidents per category, day and district after a batch (-1: before the first)."""
+        return self.spark.read.parquet(self._of_batch("daily_counts", batch_id))
 
     def _stops(self) -> DataFrame:
         """The first empty page offset of each crawl, over all batches so far."""
         stops = self.spark.read.parquet(f"{self.state_dir}/stops")
         return stops.groupBy("crawl_id").agg(F.min("stop_offset").alias("stop_offset"))
 
+    @staticmethod
+    def _per_day(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.where("latest").groupBy("primary_type", F.to_date("occurrence_date").alias("crime_date"), "district").agg(
+            (F.count("*") * sign).alias("daily_count"))
+
     def process_batch(self, pages: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        staged_path = f"{self.state_dir}/staged/batch_id={batch_id}"
-        if not is_complete(spark, staged_path):
-            feed.crawl_stops(pages).write.mode("overwrite").parquet(f"{self.state_dir}/stops/batch_id={batch_id}")
-            chosen = feed.distinct_pages(pages, self._stops())
-            versions = feed.feed_versions(feed.records_to_table(chosen)).withColumn("bucket", self._bucket())
-            # Materialise the batch's versions once: they feed both the bucket
-            # list and the merge.
-            versions = versions.checkpoint(eager=True)
-            touched = [r["bucket"] for r in versions.select("bucket").distinct().collect()]
-            if touched:
-                current = spark.read.parquet(self.table_path).where(F.col("bucket").isin(touched))
-                merged = self._with_order_keys(
-                    current.drop("bucket").unionByName(versions.drop("bucket"))
-                ).withColumn("bucket", self._bucket())
-                validate_rows(merged, "id", CURATED_MAX_LENGTHS)
-                merged.write.mode("overwrite").parquet(staged_path)
-            else:
-                spark.createDataFrame([], spark.read.parquet(self.table_path).schema) \
-                    .write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.table_path)
-        )
+        staged_path = self._of_batch("staged", batch_id)
+        counts_path = self._of_batch("daily_counts", batch_id)
+        if not is_complete(self.spark, counts_path):
+            feed.crawl_stops(pages).select(F.col("crawl_id").cast("bigint"), F.col("stop_offset").cast("bigint")) \
+                .write.mode("overwrite").parquet(self._of_batch("stops", batch_id))
+            stops = self.spark.read.parquet(self._of_batch("stops", batch_id))
+            overrun = None if stops.isEmpty() else (
+                self.versions.rows().join(stops, "crawl_id").where("seq >= stop_offset").select("bucket"))
+            versions = feed.feed_versions(feed.records_to_table(feed.distinct_pages(pages, self._stops())))
+            before = self.versions.stage(versions, staged_path, overrun)
+            staged = self.spark.read.parquet(staged_path)
+            validate_rows(staged.where("latest"), "id", CURATED_MAX_LENGTHS)
+            changes = self._per_day(before, -1).unionByName(self._per_day(staged, 1))
+            (self.daily_counts(batch_id - 1).unionByName(changes).groupBy(*DAY)
+             .agg(F.sum("daily_count").alias("daily_count")).where("daily_count != 0")
+             .write.mode("overwrite").parquet(counts_path))
+        self.versions.publish(staged_path)
         if self.on_batch is not None:
             self.on_batch(self, batch_id)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from blotter.plans import feed as feed_jobs
 from blotter.plans import mail, streams
-from blotter.operators import timeseries
+from blotter.plans.incidents import snapshot
+from blotter.operators import cleaning, feed, timeseries
+from blotter.streaming.feed_upsert import FeedUpsertStream
 from tests.conftest import tables_dir
 
 
@@ -92,3 +95,59 @@ def test_interrupted_writes_are_done_again(spark, folder):
         os.remove(f"{state}/{part}/_SUCCESS")
     streamed = rows_by(streams.feed_stream_upsert(spark, folder, state_dir=state), "id")
     assert streamed == rows_by(feed_jobs.incident_feed_upsert(spark, folder), "id")
+
+
+def response(crawl: int, request: int, offset: int, records: list[dict]) -> dict:
+    return {"crawl_id": crawl, "request_id": request, "request_offset": offset, "status": 200, "body": json.dumps(records)}
+
+
+def record(number: int, district: str, updated: str, category: str = "THEFT") -> dict:
+    return {"id": str(number), "case_number": f"C{number}", "date": "2024-03-01T10:00:00.000", "primary_type": category,
+            "district": district, "updated_on": f"{updated}.000", "latitude": "41.8", "longitude": "-87.6"}
+
+
+def test_a_page_past_the_stop_that_comes_first_changes_nothing(spark, tmp_path):
+    # Made-up responses: crawl 1 ends at offset 2, but a page past that end arrives before anything else.
+    early = response(1, 1, 3, [record(1, "9", "2024-03-09T00:00:00"), record(250_000, "9", "2024-03-09T00:00:00")])
+    pages = [early, response(1, 2, 0, [record(1, "7", "2024-03-05T00:00:00"), record(2, "7", "2024-03-05T00:00:00")]),
+             response(1, 3, 2, []), response(2, 4, 0, [record(2, "8", "2024-03-06T00:00:00", "ARSON")])]
+    schema = "crawl_id bigint, request_id bigint, request_offset bigint, status int, body string"
+    start = spark.createDataFrame([response(0, 0, 0, [record(1, "5", "2024-03-02T00:00:00")])], schema)
+    first = feed.feed_versions(feed.feed_records(start)).withColumn("from_feed", F.lit(0)).withColumn(
+        "crawl_id", F.lit(None).cast("bigint"))
+    stream = FeedUpsertStream(spark, str(tmp_path / "state"))
+    stream.initialize(first)
+    seen = []
+    for batch_id, page in enumerate(pages):
+        for _ in range(2):  # as after a stop before the batch was noted as done
+            stream.process_batch(spark.createDataFrame([page], schema), batch_id)
+        seen.append({r["id"]: int(r["district"]) for r in stream.table().collect()})
+        report = timeseries.rolling_report_from_days(stream.daily_counts(batch_id)).collect()
+        assert report == timeseries.rolling_report(stream.table()).collect()
+    assert seen == [{1: 9, 250_000: 9}, {1: 9, 2: 7, 250_000: 9}, {1: 7, 2: 7}, {1: 7, 2: 8}]
+
+
+def test_a_batch_leaves_other_id_ranges_alone(spark, tmp_path):
+    versions = feed.snapshot_versions(spark.range(0, 500_000, 50_000).selectExpr(
+        "id", "'A' case_number", "timestamp_ntz'2024-01-01' occurrence_date", "'THEFT' primary_type", "'1' district",
+        "cast(41 as decimal(9,6)) latitude", "cast(-87 as decimal(9,6)) longitude", "'2024-01-02 00:00:00' updated_on"))
+    history = feed_jobs.open_history(spark, str(tmp_path / "history"))
+    history.create(versions)
+    files = {f: f.stat().st_mtime_ns for f in (tmp_path / "history/table").glob("*/*.parquet")}
+    history.merge(versions.where("id = 100000").withColumn("updated_on", F.expr("timestamp_ntz'2024-02-02'")).withColumn("district", F.lit("2")))
+    kept = {f: f.stat().st_mtime_ns for f in (tmp_path / "history/table").glob("*/*.parquet") if "bucket=1/" not in str(f)}
+    assert len(kept) >= 4 and kept.items() <= files.items()
+    assert history.rows().where("changed").count() == 11
+
+
+def test_history_by_crawl_equals_the_full_build(spark, folder):
+    crawls = spark.read.parquet(f"{folder}/feed_recrawls.parquet")
+    whole = sorted(map(str, feed_jobs.incident_history(spark, folder).collect()))
+    history = feed_jobs.open_history(spark, tempfile.mkdtemp(prefix="history-"))
+    curated = cleaning.curated_incidents(snapshot(spark, folder), extra=("updated_on",))
+    history.create(feed.snapshot_versions(curated))
+    ids = sorted((r["crawl_id"] for r in crawls.select("crawl_id").distinct().collect()), reverse=True)
+    for crawl in [*ids, ids[0]]:  # latest first, and one of them again
+        feed_jobs.add_crawls(history, crawls.where(F.col("crawl_id") == crawl), rank=2)
+    feed_jobs.add_crawls(history, feed_jobs.feed_pages(spark, folder))
+    assert sorted(map(str, feed.states(history.rows()).collect())) == whole
