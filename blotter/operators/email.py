@@ -87,6 +87,13 @@ def parse_emails(mail_files: DataFrame, content_col: str = "content", keep: Sequ
     )
 
 
+def parse_read_files(files: DataFrame) -> DataFrame:
+    """:func:`parse_emails` for files read from a directory: one without content is rejected as unreadable."""
+    unreadable = F.when(F.col("content").isNull(), "unreadable").alias("unreadable")
+    return (parse_emails(files.select("path", "content"), keep=[unreadable])
+            .withColumn("reason", F.coalesce("unreadable", "reason")).drop("unreadable"))
+
+
 def split_errors(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(good, rejected)``: rows that parsed, and ``path, reason`` of the rest."""
     # Not plain filters: Spark would push them below the parse and run the parser again for them.

@@ -90,9 +90,7 @@ def maildir_to_chunks(spark: SparkSession, root: str, window: int = 400, overlap
     """
     base = output or fresh_folder(f"{checkpoint_root(spark)}/blotter", "maildir")
     files = read_maildir(spark, root, f"{base}/listing", prefix="")
-    unreadable = F.when(F.col("content").isNull(), "unreadable").alias("unreadable")
-    (email.parse_emails(files.select("path", "content"), keep=[unreadable])
-     .withColumn("reason", F.coalesce("unreadable", "reason")).drop("unreadable").write.parquet(f"{base}/parsed"))
+    email.parse_read_files(files).write.parquet(f"{base}/parsed")
     parsed = spark.read.parquet(f"{base}/parsed")
     email.split_errors(parsed)[1].write.parquet(f"{base}/rejects")
     email.email_chunks(email.clean_email_table(parsed), window, overlap).write.parquet(f"{base}/chunks")

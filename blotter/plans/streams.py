@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators import cleaning, feed, timeseries
+from blotter.operators import cleaning, email, feed, timeseries
 from blotter.plans.incidents import snapshot
 from blotter.session import fresh_folder, workspace
+from blotter.sources.maildir import ARRIVALS_SCHEMA, note_arrivals, read_files
 from blotter.sources.tables import is_complete, table_path
 from blotter.streaming.feed_upsert import FeedUpsertStream
 from blotter.streaming.mail_landing import MailLandingStream
@@ -93,3 +94,17 @@ def mail_stream_chunks(spark: SparkSession, tables_dir: str, state_dir: str | No
                        files_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Token-window table kept current as mail files land."""
     return _mail_stream(spark, tables_dir, True, state_dir, files_path, max_files_per_trigger).chunk_rows()
+
+
+def land_maildir(spark: SparkSession, root: str, state_dir: str, chunks: bool = True) -> MailLandingStream:
+    """Clean and chunk the files that have come to a mail directory since the last call with this ``state_dir``.
+
+    New files are listed first, hidden ones too, and the list is the stream's source, so a stopped
+    run neither loses nor repeats a file.  Paths are those below ``root``.
+    """
+    arrivals = f"{state_dir.rstrip('/')}/arrivals"
+    note_arrivals(spark, root, arrivals)
+    stream = MailLandingStream(spark, state_dir, chunks=chunks, parse=email.parse_read_files)
+    listed = spark.readStream.schema(ARRIVALS_SCHEMA).parquet(arrivals)
+    stream.start(read_files(spark, root, listed, prefix="")).awaitTermination()
+    return stream

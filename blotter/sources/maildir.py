@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from blotter.session import ship_package
+from blotter.session import checkpoint_root, fresh_folder, ship_package
 
 MAIL_FILES_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
 
@@ -50,6 +50,7 @@ def maildir_text(mail_files: DataFrame) -> DataFrame:
 
 
 LISTING_SCHEMA = "path string, is_dir boolean, modification_time timestamp_ntz, length bigint"
+ARRIVALS_SCHEMA = "path string, modification_time timestamp_ntz, length bigint"
 LIST_BATCH = 10_000
 READ_BATCH_BYTES = 64 << 20
 
@@ -124,13 +125,21 @@ def read_maildir(spark: SparkSession, root: str, work_dir: str, prefix: str = "m
                  partitions: int | None = None) -> DataFrame:
     """Every file under ``root`` as ``path, modification_time, length, content``.
 
-    ``path`` is ``<prefix>/<path relative to root>`` (no slash before it if ``prefix`` is empty).  Files are listed with
-    :func:`list_files` (listings kept under ``work_dir``) and then spread over
-    ``partitions`` tasks by path hash, so a mailbox holding most of the files
+    Files are listed with :func:`list_files` (listings kept under ``work_dir``) and read with :func:`read_files`.
+    """
+    return read_files(spark, root, list_files(spark, root, work_dir), prefix, partitions)
+
+
+def read_files(spark: SparkSession, root: str, files: DataFrame, prefix: str = "maildir",
+               partitions: int | None = None) -> DataFrame:
+    """The contents of listed files; ``files`` may be a stream.
+
+    ``path`` becomes ``<prefix>/<path relative to root>`` (no slash before it if ``prefix`` is empty).  Files are
+    spread over ``partitions`` tasks by path hash, so a mailbox holding most of the files
     is read by many tasks; each task reads in batches of about 64 MiB.  A file that
     can't be read has null ``length`` and ``content``.
     """
-    files = list_files(spark, root, work_dir)
+    ship_package(spark)
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
     spread = files.repartition(n, F.xxhash64("path"))
 
@@ -155,3 +164,16 @@ def read_maildir(spark: SparkSession, root: str, work_dir: str, prefix: str = "m
             yield pd.DataFrame(rows, columns=["path", "modification_time", "length", "content"])
 
     return spread.select("path", "modification_time").mapInPandas(read_part, MAIL_FILES_SCHEMA)
+
+
+def note_arrivals(spark: SparkSession, root: str, arrivals: str) -> None:
+    """Append the files under ``root`` that ``arrivals`` doesn't have yet to that Parquet folder.
+
+    Files are told apart by path, so each is noted once, also after a run that stopped while it
+    appended.  Mail programs write a file elsewhere and move it into place; one that
+    is still growing when it is listed is read as far as it goes.
+    """
+    spark.createDataFrame([], ARRIVALS_SCHEMA).write.mode("append").parquet(arrivals)
+    known = spark.read.schema(ARRIVALS_SCHEMA).parquet(arrivals)
+    listed = list_files(spark, root, fresh_folder(f"{checkpoint_root(spark)}/blotter", "listing"))
+    listed.join(known, "path", "left_anti").select("path", "modification_time", "length").write.mode("append").parquet(arrivals)

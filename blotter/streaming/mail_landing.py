@@ -10,6 +10,8 @@ rewrites the same rows instead of adding them again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +24,8 @@ class MailLandingStream:
     """Parse, clean and (optionally) chunk mail files batch by batch."""
 
     def __init__(self, spark: SparkSession, state_dir: str, chunks: bool = False,
-                 window: int = 400, overlap: int = 50, min_chars: int = 10):
+                 window: int = 400, overlap: int = 50, min_chars: int = 10,
+                 parse: Callable[[DataFrame], DataFrame] = email.parse_emails):
         checkpoint_root(spark)
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
@@ -30,13 +33,14 @@ class MailLandingStream:
         self.window = window
         self.overlap = overlap
         self.min_chars = min_chars
+        self.parse = parse
 
     def path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
 
     def process_batch(self, files: DataFrame, batch_id: int) -> None:
         parsed_path = self.path(f"parsed/batch_id={batch_id}")
-        email.parse_emails(files.select("path", "content")).write.mode("overwrite").parquet(parsed_path)
+        self.parse(files.select("path", "content")).write.mode("overwrite").parquet(parsed_path)
         parsed = self.spark.read.parquet(parsed_path)
         good_rows = email.clean_email_table(parsed, self.min_chars)
         _, rejected = email.split_errors(parsed)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from blotter.sources.maildir import list_files, maildir_text, read_maildir
+from blotter.plans.streams import land_maildir
+from blotter.sources.maildir import list_files, maildir_text, note_arrivals, read_maildir
 
 
 def make_tree(root: str) -> dict[str, bytes]:
@@ -45,3 +46,23 @@ def test_decoding_drops_bad_bytes(spark):
     assert text["maildir/bob/notes/deep/er/3."] == "Subject: broken bytes\n\nbody"
     assert text["maildir/alice/inbox/1."] == "From: a@example.com\n\nhello\n"
     assert text["maildir/alice/.hidden"] == ""
+
+
+def test_files_dropped_in_a_directory_appear_once(spark, tmp_path):
+    # Made-up mail: a first lot, then a hidden file, one that can't be opened, and a run with nothing new.
+    root, state = tmp_path / "tree", str(tmp_path / "state")
+    make_tree(str(root))
+    body = "From: c@example.com\n\nlong enough to be kept"
+    (root / "bob/4.").write_text(body)
+    first = land_maildir(spark, str(root), state)
+    assert [r["path"] for r in first.clean_emails().collect()] == ["bob/4."]
+    (root / "alice/_sent_mail/.5").write_text(body)
+    note_arrivals(spark, str(root), f"{state}/arrivals")  # a run that stopped before it read anything
+    (root / "bob/gone").write_text(body)
+    note_arrivals(spark, str(root), f"{state}/arrivals")
+    (root / "bob/gone").unlink()
+    for _ in range(2):
+        again = land_maildir(spark, str(root), state)
+        assert sorted(r["path"] for r in again.clean_emails().collect()) == ["alice/_sent_mail/.5", "bob/4."]
+        assert again.chunk_rows().count() == 2
+        assert [tuple(r) for r in again.quarantine().collect()] == [("bob/gone", "unreadable")]
