@@ -115,4 +115,14 @@ def test_nearest_codes_match_brute_force(spark):
     want = [(q, i, d, rank) for q, code in sorted(known) if q % 20 == 0 for rank, (d, i) in enumerate(
         sorted((((code ^ c) & (2**64 - 1)).bit_count(), i) for i, c in known if i != q)[:5], 1)]
     assert [(r.query_id, r.neighbour_id, r.distance, r.rank) for r in got] == want
+    split = hamming.nearest_codes(codes, codes.where("vec_id % 20 = 0"), k=5, block=7)  # segment values in many blocks
+    assert split.orderBy("query_id", "rank").collect() == got
     assert hamming.nearest_codes(codes.limit(0), codes.limit(0)).collect() == []
+
+
+def test_equal_codes_find_each_other_but_not_themselves(spark):
+    codes = spark.range(2000).selectExpr("id vec_id", "if(id < 1900, 5L, id) code")
+    got = {}
+    for r in hamming.nearest_codes(codes, codes.where("vec_id < 1900"), k=3, block=50).collect():
+        got.setdefault(r.query_id, {})[r.rank] = (r.neighbour_id, r.distance)
+    assert got == {q: dict(enumerate([(i, 0) for i in range(4) if i != q][:3], 1)) for q in range(1900)}
