@@ -5,6 +5,8 @@ from __future__ import annotations
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from blotter.plans import feed, mail
 from blotter.sources.csv import read_csv
 from tests.conftest import tables_dir
@@ -64,3 +66,21 @@ def test_coordinates_beyond_a_bound_in_any_digit_are_rejected(spark):
         "feed_offset bigint, id bigint, case_number string, date string, primary_type string, district string, latitude string, longitude string")
     assert sorted(r.id for r in curated_incidents(snapshot).collect()) == [2, 4]
     assert sorted((r.id, r.reason) for r in curated_rejects(snapshot).collect()) == [(1, "out_of_bounds"), (3, "out_of_bounds")]
+
+
+def test_a_long_email_is_stored_once_however_many_windows_it_has(spark, tmp_path):
+    # A made-up email of 20,000 different words, which no compression shortens to nothing.
+    words = [f"{i * 2654435761 % 2**32:08x}" for i in range(20_000)]
+    content = bytearray(f"From: a@example.com\n\n{' '.join(words)}".encode())
+    files = spark.createDataFrame([("maildir/a/1.", content)], "path string, content binary")
+    files.write.parquet(f"{tmp_path}/in/mail_files.parquet")
+    exported = mail.email_chunks(spark, f"{tmp_path}/in", output=f"{tmp_path}/table")
+    for chunks in (exported,):
+        rows = sorted((r["chunk_index"], r["Chunks"], r["Cleaned_Body"]) for r in chunks.collect())
+        assert rows == [(k, " ".join(words[350 * k:350 * k + 400]), " ".join(words)) for k in range(57)]
+    stored = sum(os.path.getsize(f) for f in glob.glob(f"{tmp_path}/*/**/*.parquet", recursive=True) if "/in/" not in f)
+    assert stored < 12 * len(content)  # a body for each window would be 57 in each table
+    for folder in ("table",):
+        path = f"{tmp_path}/{folder}/chunks_csv"
+        assert sum(os.path.getsize(f) for f in glob.glob(f"{path}/part-*")) < 40 * len(content)
+        assert read_csv(spark, path).where(F.length("Cleaned_Body") == len(" ".join(words))).count() == 57
