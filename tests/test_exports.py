@@ -74,13 +74,16 @@ def test_a_long_email_is_stored_once_however_many_windows_it_has(spark, tmp_path
     content = bytearray(f"From: a@example.com\n\n{' '.join(words)}".encode())
     files = spark.createDataFrame([("maildir/a/1.", content)], "path string, content binary")
     files.write.parquet(f"{tmp_path}/in/mail_files.parquet")
+    (tmp_path / "tree/a").mkdir(parents=True)
+    (tmp_path / "tree/a/1.").write_bytes(content)
     exported = mail.email_chunks(spark, f"{tmp_path}/in", output=f"{tmp_path}/table")
-    for chunks in (exported,):
+    listed = mail.maildir_to_chunks(spark, f"{tmp_path}/tree", output=f"{tmp_path}/listed")
+    for chunks in (exported, listed):
         rows = sorted((r["chunk_index"], r["Chunks"], r["Cleaned_Body"]) for r in chunks.collect())
         assert rows == [(k, " ".join(words[350 * k:350 * k + 400]), " ".join(words)) for k in range(57)]
     stored = sum(os.path.getsize(f) for f in glob.glob(f"{tmp_path}/*/**/*.parquet", recursive=True) if "/in/" not in f)
     assert stored < 12 * len(content)  # a body for each window would be 57 in each table
-    for folder in ("table",):
+    for folder in ("table", "listed"):
         path = f"{tmp_path}/{folder}/chunks_csv"
         assert sum(os.path.getsize(f) for f in glob.glob(f"{path}/part-*")) < 40 * len(content)
         assert read_csv(spark, path).where(F.length("Cleaned_Body") == len(" ".join(words))).count() == 57
