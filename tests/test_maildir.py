@@ -48,6 +48,14 @@ def test_decoding_drops_bad_bytes(spark):
     assert text["maildir/alice/.hidden"] == ""
 
 
+def test_decoding_runs_in_spark_and_keeps_real_replacement_characters(spark):
+    # Made-up broken text: invalid bytes beside characters that decoding itself uses.
+    content = "\ufffd\ue000b\r".encode() + b"\xf0\x9f\xff\n\xed\xa0\x80" + "\ue000\u20ac\r".encode()
+    rows = maildir_text(spark.createDataFrame([("a", bytearray(content)), ("b", None)], "path string, content binary"))
+    assert {r["path"]: r["text"] for r in rows.collect()} == {"a": "\ufffd\ue000b\n\ue000\u20ac\n", "b": None}
+    assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_files_dropped_in_a_directory_appear_once(spark, tmp_path):
     # Made-up mail: a first lot, then a hidden file, one that can't be opened, and a run with nothing new.
     root, state = tmp_path / "tree", str(tmp_path / "state")

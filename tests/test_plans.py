@@ -64,4 +64,4 @@ def test_mail_is_parsed_once(spark):
 
     cleaned = email.email_chunks(email.clean_email_table(mail.parsed_emails(spark, tables_dir("sf0.001"))))
     plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("regexp_extract(") < 80 and plan.count("_decode(") == 1
+    assert plan.count("regexp_extract(") < 80 and plan.count("makeValid") == 1
