@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from blotter.operators import email, timeseries
 from blotter.plans import incidents, mail
 from tests.conftest import tables_dir
@@ -65,3 +67,17 @@ def test_mail_is_parsed_once(spark):
     cleaned = email.email_chunks(email.clean_email_table(mail.parsed_emails(spark, tables_dir("sf0.001"))))
     plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract(") < 80 and plan.count("makeValid") == 1
+
+
+@pytest.mark.parametrize("job", [
+    "min_length_filter"])
+def test_mail_is_parsed_without_python_workers(spark, job):
+    """Their memory would grow with the files of a batch."""
+    from blotter.plans import blocks
+
+    folder = tables_dir("sf0.001")
+    if job == "clean_email_table":  # the job itself returns stored rows
+        plan = plan_of(email.clean_email_table(mail.parsed_emails(spark, folder)))
+    else:
+        plan = plan_of(getattr(blocks if job == "min_length_filter" else mail, job)(spark, folder))
+    assert "makeValid" in plan and "Python" not in plan
