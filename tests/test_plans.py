@@ -70,7 +70,7 @@ def test_mail_is_parsed_once(spark):
 
 
 @pytest.mark.parametrize("job", [
-    "min_length_filter", "mailbox_chunk_summary", "email_parse_rejects", "email_token_counts", "clean_email_table"])
+    "min_length_filter", "mailbox_chunk_summary", "email_parse_rejects", "email_token_counts", "clean_email_table", "email_text_preview"])
 def test_mail_is_parsed_without_python_workers(spark, job):
     """Their memory would grow with the files of a batch."""
     from blotter.plans import blocks
