@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TERM = r"[\p{L}\p{Nd}]+"
+CHUNKS = 5_000
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75  # usual settings of the BM25 score
 
 
@@ -20,14 +21,27 @@ def terms_of(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower)
 
 
+def _counted(terms: str) -> Column:
+    """``term, times`` of each distinct term of a sorted array, where equal terms stand together."""
+    begins = F.transform(terms, lambda t, i: F.when((i == 0) | (t != F.get(terms, i - 1)), i))
+
+    def count(found: Column) -> Column:
+        return F.transform(found, lambda at, k: F.struct(
+            F.get(terms, at).alias("term"), (F.coalesce(F.get(found, k + 1), F.size(terms)) - at).cast("bigint").alias("times")))
+
+    return F.transform(F.array(F.filter(begins, lambda i: i.isNotNull())), count)[0]
+
+
 def write_term_index(chunks: DataFrame, path: str) -> None:
     """Store ``term, path, chunk_index, times, length`` and the totals of ``path, chunk_index, Chunks``."""
     spark = chunks.sparkSession
-    terms = chunks.select("path", "chunk_index", terms_of(F.col("Chunks")).alias("terms"))
-    counted = (terms.select("path", "chunk_index", F.size("terms").alias("length"), F.explode("terms").alias("term"))
-               .groupBy("term", "path", "chunk_index", "length").agg(F.count("*").alias("times")))
-    # A term of very many chunks goes on over several files.
-    counted.repartitionByRange("term", "path").sortWithinPartitions("term", "path").write.parquet(f"{path}/terms")
+    terms = chunks.select("path", "chunk_index", F.sort_array(terms_of(F.col("Chunks"))).alias("terms"))
+    counted = (terms.select("path", "chunk_index", F.size("terms").alias("length"), F.explode(_counted("terms")).alias("t"))
+               .select("t.term", "path", "chunk_index", "length", "t.times"))
+    # A term of very many chunks goes on over several files, and no task sorts the terms of more than CHUNKS chunks or so.
+    tasks = chunks.count() // CHUNKS
+    more = [tasks] if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+    counted.repartitionByRange(*more, "term", "path").sortWithinPartitions("term", "path").write.parquet(f"{path}/terms")
     lengths = spark.read.parquet(f"{path}/terms").groupBy("path", "chunk_index").agg(F.first("length").alias("length"))
     (lengths.agg(F.sum("length").alias("total_length")).crossJoin(chunks.agg(F.count("*").alias("n_chunks")))  # one row each
      .write.parquet(f"{path}/totals"))
