@@ -48,8 +48,8 @@ class MailLandingStream:
         good_rows.write.mode("overwrite").parquet(self.path(f"clean_emails/batch_id={batch_id}"))
         if self.chunks:
             cleaned = self.spark.read.parquet(self.path(f"clean_emails/batch_id={batch_id}"))
-            email.email_chunks(cleaned, self.window, self.overlap).write.mode("overwrite").parquet(
-                self.path(f"chunks/batch_id={batch_id}"))
+            email.email_windows(cleaned, self.window, self.overlap).write.mode("overwrite").parquet(
+                self.path(f"windows/batch_id={batch_id}"))
 
     def start(self, source: DataFrame, trigger_available_now: bool = True) -> StreamingQuery:
         writer = source.writeStream.foreachBatch(self.process_batch).option(
@@ -60,7 +60,7 @@ class MailLandingStream:
     def _read(self, name: str, columns: list[str]) -> DataFrame:
         """All batches of a table; no rows before the first one."""
         if not is_complete(self.spark, self.path(f"{name}/batch_id=0")):
-            kinds = ", ".join(f"`{c}` {'int' if c == 'chunk_index' else 'string'}" for c in columns)
+            kinds = ", ".join(f"`{c}` {'array<string>' if c == 'windows' else 'string'}" for c in columns)
             return self.spark.createDataFrame([], kinds)
         return self.spark.read.parquet(self.path(name)).select(*columns)
 
@@ -68,7 +68,8 @@ class MailLandingStream:
         return self._read("clean_emails", ["path", "Date", "From", "To", "Cleaned_Body"])
 
     def chunk_rows(self) -> DataFrame:
-        return self._read("chunks", ["path", "Date", "From", "To", "Cleaned_Body", "chunk_index", "Chunks"])
+        """One row per token window; stored is each email once, with all its windows."""
+        return email.explode_chunks(self._read("windows", ["path", "Date", "From", "To", "Cleaned_Body", "windows"]), "windows")
 
     def quarantine(self) -> DataFrame:
         return self._read("quarantine", ["path", "reason"])

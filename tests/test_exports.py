@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from blotter.plans import feed, mail
+from blotter.plans import feed, mail, streams
 from blotter.sources.csv import read_csv
 from tests.conftest import tables_dir
 
@@ -78,7 +78,8 @@ def test_a_long_email_is_stored_once_however_many_windows_it_has(spark, tmp_path
     (tmp_path / "tree/a/1.").write_bytes(content)
     exported = mail.email_chunks(spark, f"{tmp_path}/in", output=f"{tmp_path}/table")
     listed = mail.maildir_to_chunks(spark, f"{tmp_path}/tree", output=f"{tmp_path}/listed")
-    for chunks in (exported, listed):
+    streamed = streams.mail_stream_chunks(spark, f"{tmp_path}/in", state_dir=f"{tmp_path}/stream")
+    for chunks in (exported, listed, streamed):
         rows = sorted((r["chunk_index"], r["Chunks"], r["Cleaned_Body"]) for r in chunks.collect())
         assert rows == [(k, " ".join(words[350 * k:350 * k + 400]), " ".join(words)) for k in range(57)]
     stored = sum(os.path.getsize(f) for f in glob.glob(f"{tmp_path}/*/**/*.parquet", recursive=True) if "/in/" not in f)
