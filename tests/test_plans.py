@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from blotter.operators import email, timeseries
+from blotter.operators import email, series, timeseries
+from blotter.operators.graph import connected
 from blotter.plans import incidents, mail
 from tests.conftest import tables_dir
 
@@ -81,3 +82,13 @@ def test_mail_is_parsed_without_python_workers(spark, job):
     else:
         plan = plan_of(getattr(blocks if job == "min_length_filter" else mail, job)(spark, folder))
     assert "makeValid" in plan and "Python" not in plan
+
+
+def test_neighbouring_cells_are_sought_by_hash_alone(spark, monkeypatch):
+    """Each cell looks for 13 others, so whatever else those rows carried would be shuffled 13 times."""
+    found = []
+    monkeypatch.setattr(series, "connected", lambda links: found.append(links) or connected(links))
+    series.incident_series(incidents.curated_rows(spark, tables_dir("sf0.001")))
+    lines = found[0]._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    [above] = [lines[i - 1] for i, line in enumerate(lines) if "Generate explode([[" in line]
+    assert "xxhash64(" in above and "AS a_node" in above and "lat#" not in above and above.count(" AS ") == 2
