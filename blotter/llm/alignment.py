@@ -12,7 +12,7 @@ overlap say which token of one vocabulary stands best for one of the other.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -30,7 +30,7 @@ FIRST, OTHER, UNLIKE, ID = 1 << 31, 1 << 30, 1 << 29, (1 << 24) - 1  # marks on
 IDS = 1 << 17  # more than either vocabulary has
 PAIRS = 1 << 21  # id pairs that one broadcast holds
 SCORES = ("n_best", "count_sum")
-GROUPS = "groups array<struct<a:array<int>,b:array<int>>>"
+SMALL = 1 << 20  # bytes of marked ids that are read at once
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -117,7 +117,29 @@ class PairEncoder(Encoder):
         owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
         kept = ~np.isin(owner, owner[found & np.uint32(UNLIKE) != 0])
         stops = 4 * np.searchsorted(owner[kept], np.arange(len(texts) + 1))
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(stops.astype(np.int32)), pa.py_buffer(found[kept])])
+        return packed(found[kept].tobytes(), stops.tolist())
+
+
+def packed(found: bytes, stops: list[int]) -> pa.Array:
+    """The parts of ``found`` between the stops, each compressed after its size in four bytes.
+
+    Spark passes thousands of rows to Python at once, and marked ids take three times the room of their text.
+    """
+    codec = pa.Codec("zstd", 1)
+    return pa.array([(j - i).to_bytes(4, "little") + (codec.compress(found[i:j], asbytes=True) if i < j else b"")
+                     for i, j in zip(stops, stops[1:])], pa.binary())
+
+
+def unpacked_sizes(tokens: pa.Array) -> np.ndarray:
+    """How many bytes each of the packed parts has."""
+    return np.frombuffer(b"".join(pc.binary_slice(tokens, 0, 4).to_pylist()), np.uint32).astype(np.int64)
+
+
+def unpacked(tokens: pa.Array) -> bytes:
+    """The packed parts, joined."""
+    codec = pa.Codec("zstd")
+    return b"".join(codec.decompress(part[4:], size, asbytes=True)
+                    for part, size in zip(tokens.to_pylist(), unpacked_sizes(tokens).tolist()) if size)
 
 
 class Marked:
@@ -125,9 +147,9 @@ class Marked:
 
     def __init__(self, texts: pa.Array):
         self.rows = len(texts)
-        lengths = pc.binary_length(texts).to_numpy() // 4
+        lengths = unpacked_sizes(texts) // 4
         self.stops = np.concatenate([[0], np.cumsum(lengths)])
-        found = np.frombuffer(b"".join(texts.to_pylist()), np.uint32)
+        found = np.frombuffer(unpacked(texts), np.uint32)
         owner, other = np.repeat(np.arange(self.rows), lengths), found & np.uint32(OTHER) != 0
         self.sides = [(found[own], owner[own]) for own in (~other, other)]
 
@@ -172,11 +194,48 @@ def written_ids() -> pa.Array:
     return pa.array([f"{mark}{i}" for mark in ",;|" for i in range(IDS)], pa.large_string())
 
 
-def align_tokens(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
+def small(batches) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with about ``SMALL`` bytes of marked ids; a longer text comes alone."""
+    for batch in batches:
+        total = np.cumsum(unpacked_sizes(batch.column("tokens")))
+        first = 0
+        while first < batch.num_rows:
+            before = total[first - 1] if first else 0
+            last = max(int(np.searchsorted(total, before + SMALL, "right")), first + 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
+def read_groups(batches) -> Iterator[pa.RecordBatch]:
+    for batch in small(batches):
+        groups = Marked(batch.column("tokens")).groups()
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), groups, *map(batch.column, SCORES)], ["doc_id", "groups", *SCORES])
+
+
+def read_descriptions(batches) -> Iterator[pa.RecordBatch]:
+    for batch in small(batches):
+        marked = Marked(batch.column("tokens"))
+        (a, owner), (_, other) = marked.sides
+        n_a, n_b, n_groups = (np.bincount(rows, minlength=marked.rows) for rows in (owner, other, owner[a & np.uint32(FIRST) != 0]))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), *map(pa.array, (n_a, n_b, n_groups, n_a + n_b - n_groups)),
+             *map(batch.column, SCORES), pa.array(marked.digests(), pa.string())], [*DESCRIBED, "groups_sha256"])
+
+
+# Forms of aligned rows: how they are read from batches with tokens, and their columns.
+Form = tuple[Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], str]
+DESCRIBED = ("doc_id", "n_a", "n_b", "n_groups", "n_links", *SCORES)
+TOKENS: Form = (iter, "doc_id long, tokens binary, n_best long, count_sum long")
+GROUPS: Form = (read_groups, "doc_id long, groups array<struct<a:array<int>,b:array<int>>>, n_best long, count_sum long")
+DESCRIPTION: Form = (read_descriptions, ", ".join(f"{n} long" for n in DESCRIBED) + ", groups_sha256 string")
+
+
+def align_tokens(documents: DataFrame, byte_level: str, pieces: bytes, form: Form = TOKENS) -> DataFrame:
     """Align every whole text's tokens: ``doc_id, tokens, n_best, count_sum``.
 
-    ``tokens`` holds the ids of both vocabularies, each with a mark if it begins a group, in
-    four bytes a token; :func:`token_groups` and :func:`describe_groups` read it.  A link is two overlapping
+    ``tokens`` holds the ids of both vocabularies, each with a mark if it begins a group, compressed;
+    :func:`token_groups` and :func:`describe_groups` read it.  With the ``form`` GROUPS or DESCRIPTION the
+    rows come as those functions return them, without another pass through Python.  A link is two overlapping
     tokens, and its count is how often its two ids are linked in all documents.  ``n_best``
     is how many of a document's links have the highest count that their second id has, ties
     included, and ``count_sum`` adds up the counts.  Both tokenizers see the text with a
@@ -208,8 +267,8 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFr
     judged = counts.withColumn("b", second).join(most, "b").select("pair", "times", (F.col("times") == F.col("most")).alias("best"))
     portions_of_pairs = counts.count() // PAIRS + 1
 
-    def add(part):
-        def score(batches):
+    def add(part, read=TOKENS[0]):
+        def scored(batches):
             pair, times, best = part.value
             for batch in small(batches):
                 found, row = Marked(batch.column("tokens")).links(*sizes.value)
@@ -219,49 +278,22 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFr
                 sums = [np.diff(np.append(0, np.cumsum(values[at]))[stops]) for values in (best, times)]
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:2], *(pc.add(batch.column(c), pa.array(s)) for c, s in zip(SCORES, sums))], batch.schema.names)
-        return score
+        return lambda batches: read(scored(batches))
 
     rows = rows.withColumns({c: F.lit(0).cast("long") for c in SCORES})
     for i in range(portions_of_pairs):  # each broadcast has a bounded size, however many pairs there are
         table = judged.where(F.pmod(F.xxhash64("pair"), F.lit(portions_of_pairs)) == i).toArrow().sort_by("pair")
         part = spark.sparkContext.broadcast([table[c].to_numpy() for c in ("pair", "times", "best")])
-        rows = (stored(rows, "scored") if i else rows).mapInArrow(add(part), "doc_id long, tokens binary, n_best long, count_sum long")
+        read, schema = form if i == portions_of_pairs - 1 else TOKENS
+        rows = (stored(rows, "scored") if i else rows).mapInArrow(add(part, read), schema)
     return rows
 
 
 def token_groups(aligned: DataFrame) -> DataFrame:
     """Aligned rows with ``groups``, the ids of both vocabularies group by group, for ``tokens``."""
-    def read(batches):
-        for batch in small(batches):
-            groups = Marked(batch.column("tokens")).groups()
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), groups, *map(batch.column, SCORES)], ["doc_id", "groups", *SCORES])
-
-    return aligned.mapInArrow(read, f"doc_id long, {GROUPS}, n_best long, count_sum long")
+    return aligned.mapInArrow(*GROUPS)
 
 
 def describe_groups(aligned: DataFrame) -> DataFrame:
     """Aligned rows with the numbers of tokens, groups and links, and a digest of the groups, for ``tokens``."""
-    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", *SCORES, "groups_sha256"]
-
-    def read(batches):
-        for batch in small(batches):
-            marked = Marked(batch.column("tokens"))
-            (a, owner), (_, other) = marked.sides
-            n_a, n_b, n_groups = (np.bincount(rows, minlength=marked.rows) for rows in (owner, other, owner[a & np.uint32(FIRST) != 0]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, (n_a, n_b, n_groups, n_a + n_b - n_groups)),
-                 *map(batch.column, SCORES), pa.array(marked.digests(), pa.string())], names)
-
-    return aligned.mapInArrow(read, ", ".join(f"{n} long" for n in names[:-1]) + ", groups_sha256 string")
-
-
-def small(batches, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with about ``size`` bytes of tokens; a longer text comes alone."""
-    for batch in batches:
-        total = np.cumsum(pc.binary_length(batch.column("tokens")).to_numpy())
-        first = 0
-        while first < batch.num_rows:
-            before = total[first - 1] if first else 0
-            last = max(int(np.searchsorted(total, before + size, "right")), first + 1)
-            yield batch.slice(first, last - first)
-            first = last
+    return aligned.mapInArrow(*DESCRIPTION)

@@ -83,8 +83,9 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
 
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sizes, links and a digest of each document's tokens in two vocabularies, side by side."""
-    return alignment.describe_groups(alignment.align_tokens(
-        read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_bytes("piece_bpe_32k.model")))
+    return alignment.align_tokens(
+        read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_bytes("piece_bpe_32k.model"),
+        alignment.DESCRIPTION)
 
 
 def documents_sharing_most_shingles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,3 +63,16 @@ def test_groups_and_counts_match_a_plain_walk(spark, monkeypatch):
                 "groups_sha256": hashlib.sha256(written.encode()).hexdigest() if groups else ""}
     assert sum(bool(g) for g, _ in want) >= 9
     assert alignment.describe_groups(alignment.align_tokens(documents.limit(0), definition, model)).collect() == []
+
+
+def test_tokens_take_little_room_and_are_read_in_one_pass(spark):
+    """Each further pass through Python has workers of its own, and each batch holds thousands of rows."""
+    definition, model = tokenizer_file("byte_bpe_50k.json"), tokenizer_bytes("piece_bpe_32k.model")
+    text = " ".join(f"{word} {n * 7919 % 1000}" for n in range(400) for word in ("storage", "pipeline", "customer", "agreement"))
+    documents = spark.createDataFrame([(i, text) for i in range(3)], "doc_id long, text string")
+    aligned = alignment.align_tokens(documents, definition, model)
+    assert all(len(r.tokens) < len(text) for r in aligned.collect())
+    for form, read in ((alignment.GROUPS, alignment.token_groups), (alignment.DESCRIPTION, alignment.describe_groups)):
+        direct = alignment.align_tokens(documents, definition, model, form)
+        assert direct._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+        assert sorted(direct.collect()) == sorted(read(aligned).collect())
