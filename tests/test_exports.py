@@ -88,3 +88,21 @@ def test_a_long_email_is_stored_once_however_many_windows_it_has(spark, tmp_path
         path = f"{tmp_path}/{folder}/chunks_csv"
         assert sum(os.path.getsize(f) for f in glob.glob(f"{path}/part-*")) < 40 * len(content)
         assert read_csv(spark, path).where(F.length("Cleaned_Body") == len(" ".join(words))).count() == 57
+
+
+def test_an_export_grows_with_its_emails_not_with_their_windows(spark, tmp_path):
+    # A made-up email of different words, longer than gzip looks back; its body is in each of 57 rows.
+    words = [f"{i * 2654435761 % 2**32:08x}" for i in range(20_000)]
+    content = bytearray(f"From: a@example.com\n\n{' '.join(words)}".encode())
+    files = spark.createDataFrame([("maildir/a/1.", content)], "path string, content binary")
+    files.write.parquet(f"{tmp_path}/in/mail_files.parquet")
+    (tmp_path / "tree").mkdir()
+    (tmp_path / "tree/1.").write_bytes(content)
+    mail.email_chunks(spark, f"{tmp_path}/in", output=f"{tmp_path}/table")
+    mail.maildir_to_chunks(spark, f"{tmp_path}/tree", output=f"{tmp_path}/listed")
+    for folder in ("table", "listed"):
+        path = f"{tmp_path}/{folder}/chunks_csv"
+        assert sum(os.path.getsize(f) for f in glob.glob(f"{path}/part-*")) < 6 * len(content)
+        rows = read_csv(spark, path).select("Cleaned_Body", "Chunks").collect()
+        assert sorted(r["Chunks"] for r in rows) == sorted(" ".join(words[350 * k:350 * k + 400]) for k in range(57))
+        assert {r["Cleaned_Body"] for r in rows} == {" ".join(words)}
